@@ -1,0 +1,26 @@
+"""Joins against lookup tables.
+
+A lookup side is broadcast only after its row count has been checked against
+a bound; past the bound the join is left to the planner (a shuffled join,
+which adaptive execution may still convert once it has measured both sides).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup side may have and still be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on: Column | str | list[str],
+                how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it when its size allows."""
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on, how)
