@@ -37,11 +37,18 @@ ENVELOPE_SCHEMA = T.StructType([
 def records_once(df: DataFrame) -> DataFrame:
     """One row per record ``(topic, partition, offset)``.
 
-    Repeats in an export are exact copies, so keeping any one is correct. This
-    is a hash aggregate on the record id (partial per task, then final after a
-    shuffle on the id), which spreads evenly whatever the item skew.
+    Rows that agree on the record id are exact copies, so among columns that
+    include the id, distinct rows are distinct records. ``distinct`` is planned
+    as a hash aggregate on the selected columns (``dropDuplicates`` on the id
+    would carry the other columns through ``first()``, which falls back to a
+    sort-based aggregate for text and binary), partial per task and final after
+    a shuffle that spreads evenly whatever the item skew. Filters on the
+    selected columns are pushed below it, into the scan.
     """
-    return df.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in df.columns]
+    if missing:
+        raise ValueError(f"records_once needs the record id columns, missing {missing}")
+    return df.distinct()
 
 
 def item_of(value: Column | str = "value") -> Column:

@@ -32,6 +32,7 @@ class HitArchive:
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("hour", "batch")
              .parquet(self.archive_dir))
+        fresh.unpersist()
 
     def start(self, hits_stream: DataFrame, checkpoint: str, available_now: bool = True):
         writer = (hits_stream.writeStream.foreachBatch(self.process)

@@ -41,6 +41,7 @@ class MetricRelay:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = new_records(batch.select(*ENVELOPE), self.state, batch_id)
         self.state.write(fresh, "records", batch_id)
+        fresh.unpersist()
         parsed = records.parse_payloads(
             batch.sparkSession.read.parquet(self.state.path("records", batch_id)))
         if self.reject is not None:

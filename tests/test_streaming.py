@@ -25,8 +25,8 @@ def hit(item, second, partition, offset, topic="book-hits", key=b"click"):
 PORTIONS = [
     [hit("a", 1, 0, 0), hit("a", 2, 0, 1), hit("b", 3, 1, 0), hit("c", 4, 1, 1), hit("d", 4, 0, 2),
      hit("b", 7, 0, 3), hit("b", 8, 1, 2), hit("a ", 9, 1, 5)],
-    [hit("a", 30, 0, 4), hit("b", 8, 1, 2), hit("A", 31, 1, 6), hit(None, 32, 0, 5)],
-    [hit("d", 2, 1, 3), hit("a", 700, 0, 6), hit("c", 5, 0, 3), hit("e", 701, 1, 4)],
+    [hit("a", 30, 0, 10), hit("b", 8, 1, 2), hit("A", 31, 1, 6), hit(None, 32, 0, 11)],
+    [hit("d", 2, 1, 3), hit("a", 700, 0, 12), hit("c", 5, 0, 7), hit("e", 701, 1, 4)],
 ]
 
 
