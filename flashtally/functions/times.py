@@ -68,3 +68,30 @@ def floor_millis(col: Column | str, unit_ms: int) -> Column:
 
 def hour_utc(col: Column | str) -> Column:
     return F.date_trunc("hour", _c(col))
+
+
+# Layout of the "today" bounds: compact date and time.
+TODAY_PATTERN = "yyyyMMddHHmmss"
+
+
+def day_start_label(col: Column | str, zone: str = DEFAULT_ZONE,
+                    pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Start of the instant's local day (00:00:00) rendered with ``pattern``."""
+    return F.date_format(F.date_trunc("day", F.from_utc_timestamp(_c(col), zone)), pattern)
+
+
+def day_end_label(col: Column | str, zone: str = DEFAULT_ZONE,
+                  pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """End of the instant's local day as a label (23:59:59, no fraction).
+
+    A label only: it is one second short of the next day and must not be used
+    as a range bound.
+    """
+    start = F.date_trunc("day", F.from_utc_timestamp(_c(col), zone))
+    return F.date_format(start + F.expr("INTERVAL 86399 SECONDS"), pattern)
+
+
+def today_bounds(zone: str = DEFAULT_ZONE) -> tuple[Column, Column]:
+    """Start and end labels of the current local day, as ``yyyyMMddHHmmss``."""
+    now = F.current_timestamp()
+    return day_start_label(now, zone, TODAY_PATTERN), day_end_label(now, zone, TODAY_PATTERN)

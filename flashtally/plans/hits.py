@@ -210,11 +210,10 @@ def format_time_columns(spark: SparkSession, tables_dir: str,
 
 def day_bounds(spark: SparkSession, tables_dir: str, zone: str = times.DEFAULT_ZONE) -> DataFrame:
     """Start and end labels of each hit's local day in ``zone``."""
-    day = F.date_format(times.local_date("timestamp", zone), "yyyy-MM-dd")
     return _records(spark, tables_dir).select(
         *topics.RECORD_ID,
-        F.concat(day, F.lit(" 00:00:00")).alias("day_start"),
-        F.concat(day, F.lit(" 23:59:59")).alias("day_end"))
+        times.day_start_label("timestamp", zone).alias("day_start"),
+        times.day_end_label("timestamp", zone).alias("day_end"))
 
 
 # --- hourly and per-title statistics -----------------------------------------
