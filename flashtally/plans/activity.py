@@ -48,15 +48,23 @@ def user_activity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tumbling_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User ids of every line in each 2 s window, duplicates kept, sorted."""
+    """User ids of every line in each 2 s window, duplicates kept, sorted.
+
+    Lines are first counted per window and user id (partial aggregation before
+    the shuffle), so the list gathered per window holds one entry per distinct
+    user with its count; the full list with repeats is expanded from it.
+    """
     timed = act.timed_lines(lines(spark, tables_dir))
     size_us = GATHER_WINDOW_S * 1_000_000
     start = F.floor(F.unix_micros("ts") / F.lit(size_us)).cast("long") * F.lit(size_us)
-    return (timed.groupBy(start.alias("_s"))
-                 .agg(F.sort_array(F.collect_list("user_id")).alias("user_ids"))
-                 .select(F.timestamp_micros("_s").alias("window_start"),
-                         F.timestamp_micros(F.col("_s") + F.lit(size_us)).alias("window_end"),
-                         "user_ids"))
+    per_user = (timed.groupBy(start.alias("_s"), "user_id")
+                     .agg(F.count(F.lit(1)).alias("_n")))
+    users = F.sort_array(F.collect_list(F.struct("user_id", "_n")))
+    expanded = F.flatten(F.transform("_u", lambda u: F.array_repeat(u["user_id"], u["_n"].cast("int"))))
+    return (per_user.groupBy("_s").agg(users.alias("_u"))
+                    .select(F.timestamp_micros("_s").alias("window_start"),
+                            F.timestamp_micros(F.col("_s") + F.lit(size_us)).alias("window_end"),
+                            expanded.alias("user_ids")))
 
 
 def activity_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
