@@ -74,28 +74,28 @@ def seek_from_time(envelopes: DataFrame, at: Column | str) -> DataFrame:
 
     This is an offset seek, not a time filter: later offsets stamped before
     ``at`` are kept. Partitions with nothing at or after ``at`` give no rows.
-    The start table has one row per topic partition; the join back is planned
-    by adaptive execution, which broadcasts it after measuring its size.
     """
     at_col = F.lit(at).cast("timestamp") if isinstance(at, str) else at
     starts = (envelopes.where(F.col("timestamp") >= at_col)
                        .groupBy("topic", "partition")
-                       .agg(F.min("offset").alias("_start")))
-    return (envelopes.join(starts, ["topic", "partition"], "inner")
-                     .where(F.col("offset") >= F.col("_start"))
-                     .drop("_start"))
+                       .agg(F.min("offset").alias("start")))
+    return from_offsets(envelopes, starts)
 
 
 def from_offsets(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after a start offset per partition, inclusive.
 
     ``starts`` holds ``topic, partition, start``; partitions absent from it are
-    not read.
+    not read. It has one row per topic partition, so it is persisted, its size
+    checked and then broadcast: the records never shuffle on the partition key,
+    which could put a hot partition into one task.
     """
-    return (envelopes.join(starts.select("topic", "partition", F.col("start").alias("_start")),
-                           ["topic", "partition"], "inner")
-                     .where(F.col("offset") >= F.col("_start"))
-                     .drop("_start"))
+    from flashtally.operators.joins import join_lookup
+
+    table = starts.select("topic", "partition", F.col("start").alias("_start")).persist()
+    return (join_lookup(envelopes, table, ["topic", "partition"], "inner")
+            .where(F.col("offset") >= F.col("_start"))
+            .drop("_start"))
 
 
 def topics_matching(envelopes: DataFrame, pattern: str) -> DataFrame:

@@ -76,3 +76,18 @@ def kafka_publisher(bootstrap_servers: str) -> Callable[[DataFrame, int], None]:
         publish(df.select(F.col("out_topic").alias("topic"), F.lit(None).cast("binary").alias("key"),
                           F.encode("value", "UTF-8").alias("value")), bootstrap_servers)
     return send
+
+
+def read_metric_topic(spark, bootstrap_servers: str, topic: str,
+                      starting_offsets: str = "latest") -> DataFrame:
+    """A live stream of decoded points from a Kafka topic.
+
+    ``starting_offsets`` applies only on the first start; afterwards the query's
+    checkpoint holds the position, so a restart resumes where it stopped.
+    """
+    from flashtally.sources.topics import kafka_options, read_kafka
+
+    envelopes = read_kafka(spark, kafka_options(bootstrap_servers, topic=topic,
+                                                starting_offsets=starting_offsets))
+    return records.decode_metrics(records.parse_payloads(envelopes),
+                                  ["topic", "partition", "offset", "timestamp"])
