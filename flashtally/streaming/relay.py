@@ -90,4 +90,5 @@ def read_metric_topic(spark, bootstrap_servers: str, topic: str,
     envelopes = read_kafka(spark, kafka_options(bootstrap_servers, topic=topic,
                                                 starting_offsets=starting_offsets))
     return records.decode_metrics(records.parse_payloads(envelopes),
-                                  ["topic", "partition", "offset", "timestamp"])
+                                  ["topic", "partition", "offset",
+                                   F.col("timestamp").alias("arrival")])
