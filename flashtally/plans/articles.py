@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from flashtally.functions import json as J
 from flashtally.operators import text as words
+from flashtally.session import scratch_dir
 from flashtally.sinks.cells import cells_from_pairs
+from flashtally.sinks.documents import append_json_lines
 from flashtally.sources.documents import one_per_id, parse_documents
 from flashtally.tables import read_table
 
@@ -84,13 +86,24 @@ def document_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents(spark, tables_dir).select("doc_id", J.render("v").alias("json"))
 
 
-def document_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def access_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One access document (IP, Time) per parsed row, repeats kept."""
     docs = parse_documents(read_table(spark, tables_dir, "article_docs"))
     return docs.select(J.string_member("v", "$.ip").alias("IP"),
                        J.string_member("v", "$.time").alias("Time"))
 
 
+def document_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the access documents to a JSON-lines collection and return its content.
+
+    A live deployment appends to a document store instead
+    (``sinks.documents.append_to_collection``).
+    """
+    target = f"{scratch_dir(spark, 'access_documents')}/collection"
+    append_json_lines(access_documents(spark, tables_dir), target)
+    return spark.read.schema("IP string, Time string").json(target)
+
+
 def document_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed article table, one row per document."""
     docs = documents(spark, tables_dir)
