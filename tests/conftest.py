@@ -1,14 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from flashtally.session import build_session  # noqa: E402
+from flashtally.session import build_session
 
 
 def data_root() -> str:
