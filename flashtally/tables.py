@@ -15,5 +15,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of the data folder."""
+    """Read one Parquet table of the data folder.
+
+    Jobs compute hours, days and rendered times in UTC (local zones are always
+    explicit arguments), so the session time zone is pinned to UTC here, the one
+    place every job passes through.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
