@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flashtally.functions import times
 from flashtally.operators.keyed import last_window_counts
 from flashtally.operators.ranking import leaderboard, top_n
-from flashtally.operators.windows import sliding_counts, tumbling_counts
+from flashtally.operators.windows import sliding_counts, sliding_top_n, tumbling_counts
 from flashtally.sources import topics
 from flashtally.tables import read_table
 
@@ -63,14 +63,15 @@ def sliding_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def board_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 3 titles of every 600 s / 5 s window, computed over the whole table."""
-    return rank_windows(item_sliding_counts(hit_items(spark, tables_dir)))
+    return sliding_top_n(hit_items(spark, tables_dir), "timestamp", "item", BOARD_SIZE_S,
+                         BOARD_SLIDE_S, BOARD_TOP_N)
 
 
 def hourly_click_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 5 s, the 3 titles with the most clicks over the last hour."""
     clicks = (topics.hits(_hit_log(spark, tables_dir).where(topics.key_is("click")))
                     .select("item", "timestamp"))
-    return rank_windows(item_sliding_counts(clicks, HOURLY_SIZE_S, BOARD_SLIDE_S))
+    return sliding_top_n(clicks, "timestamp", "item", HOURLY_SIZE_S, BOARD_SLIDE_S, BOARD_TOP_N)
 
 
 def windowed_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
