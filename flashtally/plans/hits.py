@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashtally.functions import times
-from flashtally.operators.keyed import last_window_counts
+from flashtally.operators.keyed import (last_window_counts, running_max_before, update_only,
+                                        upsert)
 from flashtally.operators.ranking import leaderboard, top_n
 from flashtally.operators.windows import sliding_counts, sliding_top_n, tumbling_counts
 from flashtally.sources import topics
@@ -110,8 +111,6 @@ def book_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_tally_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, updating only."""
-    from flashtally.operators.keyed import update_only
-
     return update_only(book_tally(spark, tables_dir),
                        latest_counts(spark, tables_dir).withColumnRenamed("item", "name"),
                        "name", "count")
@@ -119,8 +118,6 @@ def book_tally_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_tally_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, inserting new titles."""
-    from flashtally.operators.keyed import upsert
-
     return upsert(book_tally(spark, tables_dir),
                   latest_counts(spark, tables_dir).withColumnRenamed("item", "name"),
                   "name", "count")
@@ -243,8 +240,6 @@ def title_behaviour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_hits(spark: SparkSession, tables_dir: str, late_after_ms: int = LATE_AFTER_MS,
               block_offsets: int | None = None) -> DataFrame:
     """Hits stamped more than ``late_after_ms`` before an earlier offset of their partition."""
-    from flashtally.operators.keyed import running_max_before
-
     recs = _records(spark, tables_dir)
     seen = running_max_before(recs, ["topic", "partition"], "offset", "timestamp", "seen",
                               block=block_offsets)
