@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activity-log jobs.
+"""Expected-result SQL (DuckDB dialect) for the activity-log jobs.
 
 Times are checked with an exact layout pattern before parsing, so lenient
 forms are rejected, then read as Asia/Shanghai wall-clock time.

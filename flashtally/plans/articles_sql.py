@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the article document jobs."""
+"""Expected-result SQL (DuckDB dialect) for the article document jobs."""
 
 _DOCS = """
 WITH parsed AS (SELECT doc FROM article_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wide-column jobs."""
+"""Expected-result SQL (DuckDB dialect) for the wide-column jobs."""
 
 _NEWEST = """
 WITH newest AS (SELECT row_key, family, qualifier, arg_max(value, version) AS value,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the hit-log jobs.
+"""Expected-result SQL (DuckDB dialect) for the hit-log jobs.
 
 Each statement states what its job returns by brute force: windows are
 enumerated for every pane and ranked with ``row_number``. Tests run them over

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the metric jobs."""
+"""Expected-result SQL (DuckDB dialect) for the metric jobs."""
 
 _POINTS = """
 WITH rec AS (SELECT DISTINCT * FROM metric_log),

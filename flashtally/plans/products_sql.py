@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the product jobs."""
+"""Expected-result SQL (DuckDB dialect) for the product jobs."""
 
 
 def _int(member: str, kind: str = "BIGINT") -> str:

@@ -20,7 +20,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_activity_jobs_match_reference_sql(spark, request, folder, job, sql):
+def test_activity_jobs_match_expected_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, tables_dir), sql, tables_dir)
 
