@@ -31,3 +31,10 @@ CASES = [
 def test_hit_jobs_match_expected_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_matches(job(spark, tables_dir), sql, tables_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_late_hits_across_many_offset_blocks(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    df = hits.late_hits(spark, tables_dir, block_offsets=7)
+    assert_matches(df, hits_sql.LATE_HITS_SQL, tables_dir)

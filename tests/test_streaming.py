@@ -138,3 +138,14 @@ def test_table_replay_emits_each_row_once(spark, folder, sf0001):
     out = students.table_to_stream(spark, sf0001)
     src = spark.read.parquet(f"{sf0001}/student_rows.parquet")
     assert as_set(out) == as_set(src.select(*students.COLUMNS))
+
+
+def test_resume_with_small_id_blocks(spark, folder, monkeypatch):
+    from flashtally.streaming import state
+
+    monkeypatch.setattr(state, "ID_BLOCK", 2)
+    job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5, n=3)
+    run_portions(spark, folder, PORTIONS, lambda s: job.start(s, f"{folder}/ckpt"))
+    table = spark.createDataFrame(all_rows(PORTIONS), ENVELOPE_SCHEMA)
+    expected = hits.rank_windows(hits.item_sliding_counts(hit_rows(table), 10, 5))
+    assert as_set(job.board(spark)) == as_set(expected)
