@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[list(SPACES)] = False
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(32)
 
@@ -64,6 +66,21 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def trim(self) -> None:
+        """Take ASCII punctuation off both ends of every word that has anything else."""
+        for _ in range(LONG_WORD):
+            longer = self.ends - self.starts > 1
+            first = longer & _PUNCTUATION[self.data[self.starts]]
+            last = longer & ~first & _PUNCTUATION[self.data[self.ends - 1]]
+            if not (first.any() or last.any()):
+                break
+            self.starts, self.ends = self.starts + first, self.ends - last
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes (8 at most) of every word as a number; 0 for shorter words."""
+        eights = np.ndarray(len(self.data) - 7, dtype="<u8", buffer=self.data, strides=(1,))
+        return np.where(self.ends - self.starts >= size, eights[self.starts] & _KEEP[size], np.uint64(0))
+
     def word(self, k: int) -> bytes:
         return self.data[self.starts[k]:self.ends[k]].tobytes()
 
