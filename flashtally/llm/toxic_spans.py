@@ -99,7 +99,8 @@ class Chains:
         np.maximum.at(last, doc, events + 1)
         self.after = bounds[1:] - last
 
-    def run(self, weights: np.ndarray, labels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def run(self, weights: np.ndarray, labels: np.ndarray | None = None,
+            marginals: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
         """Log partition sums, and marginal probabilities of the cue tokens to be toxic.
 
         ``weights``: of a toxic token in general, of a cue, of its evidence, and
@@ -132,6 +133,8 @@ class Chains:
             total[on] += np.log(size[:, 0])
             state[on] = forward[on, k] = new / size
         total += np.log(pass_idle(state, self.after).sum(axis=1))
+        if not marginals:
+            return total, None
         state, toxic = pass_idle(np.ones((n, 2)), self.after, True), np.zeros((n, width))
         for k in range(width - 1, -1, -1):
             on = self.counts > k
@@ -143,29 +146,30 @@ class Chains:
 
 
 def fit_weights(chains: Chains, toxic: np.ndarray) -> np.ndarray:
-    """Maximise the penalised likelihood of the token labels by Newton steps."""
+    """Maximise the penalised likelihood of the token labels.
+
+    Steps follow the documents' slopes, scaled by their covariance (the method of
+    Berndt, Hall, Hall and Hausman).
+    """
     labels = np.where(chains.evidence > 0, toxic[:, None], 0.0)
 
-    def loss(w):
-        return (chains.run(w)[0] - chains.run(w, labels)[0]).mean() + 1e-4 * (w * w).sum()
-
-    weights, near = np.array([-6.0, 3.0, 0.5, -1.0, 0.0, 0.0]), np.eye(6) * 1e-3
-    here = loss(weights)
-    for _ in range(25):
-        up, down = [loss(weights + d) for d in near], [loss(weights - d) for d in near]
-        slope = (np.array(up) - np.array(down)) / 2e-3
-        bend = np.array([[(loss(weights + a + b) - up[i] - up[j] + here) / 1e-6 for j, b in enumerate(near)]
-                         for i, a in enumerate(near)])
-        values, axes = np.linalg.eigh((bend + bend.T) / 2)
-        move, size = axes @ ((axes.T @ slope) / np.maximum(np.abs(values), 1e-3)), 1.0
+    def losses(w):
+        return chains.run(w, marginals=False)[0] - chains.run(w, labels, marginals=False)[0] + 1e-4 * (w * w).sum()
+
+    weights, apart = np.array([-6.0, 3.0, 0.5, -1.0, 0.0, 0.0]), 1e-3
+    here = losses(weights).mean()
+    for _ in range(40):
+        slopes = np.stack([(losses(weights + d) - losses(weights - d)) / (2 * apart) for d in np.eye(6) * apart], axis=1)
+        bend = slopes.T @ slopes / len(slopes) + 1e-4 * np.eye(6)
+        move, size = np.linalg.solve(bend, slopes.mean(axis=0)), 1.0
         move *= min(1.0, 2.0 / max(np.abs(move).max(), 1e-12))
-        while size > 1e-3 and not loss(weights - size * move) < here:
+        while size > 1e-3 and not losses(weights - size * move).mean() < here:
             size /= 2
         if size <= 1e-3:
             break
         weights = weights - size * move
-        before, here = here, loss(weights)
-        if before - here < 1e-7:
+        before, here = here, losses(weights).mean()
+        if before - here < 1e-6:
             break
     return weights
 
