@@ -1,13 +1,13 @@
 """Column expressions over JSON text held as Spark VARIANT values.
 
-Payloads are parsed once with ``try_parse_json`` (null when malformed or
-truncated). Member accessors check the JSON type of the member, so a string
+Payloads are parsed once with ``try_parse_json`` (null when malformed,
+truncated or followed by more text). Member accessors check the JSON type of the member, so a string
 member is never confused with a number rendered as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,9 +15,19 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; null for null, empty or malformed text."""
-    return F.try_parse_json(_c(text))
+def with_parsed(df: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add column ``name``: JSON text as a VARIANT; null for null, empty or malformed text.
+
+    The text is parsed as the first item of a list that ends with 0, so anything
+    after its value makes the list different and the result null. The parser
+    alone would ignore such text. ``explode`` keeps filters from being pushed
+    below the parsing, where they would repeat it.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), _c(text), F.lit(",0]")))
+    alone = ((F.try_variant_get("_listed", "$[1]", "string") == "0")
+             & F.try_variant_get("_listed", "$[2]", "variant").isNull())
+    return (df.withColumn("_listed", F.explode(F.array(listed)))
+            .withColumn(name, F.when(alone, F.try_variant_get("_listed", "$[0]", "variant"))).drop("_listed"))
 
 
 def is_object(v: Column | str) -> Column:

@@ -46,8 +46,7 @@ def member_as(v: str, name: str, kind: str) -> Column:
 
 def parse_payloads(envelopes: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``v`` (the payload parsed to VARIANT) and ``_ok`` (it is a JSON object)."""
-    v = J.parse(F.col(value_col).cast("string"))
-    return envelopes.withColumn("v", v).withColumn("_ok", J.is_object("v"))
+    return J.with_parsed(envelopes, F.col(value_col).cast("string"), "v").withColumn("_ok", J.is_object("v"))
 
 
 def decode_products(parsed: DataFrame, keep: list[str]) -> DataFrame:

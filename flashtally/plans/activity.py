@@ -14,7 +14,7 @@ from flashtally.operators import activity as act
 from flashtally.operators.ranking import top_n
 from flashtally.operators.windows import sliding_counts
 from flashtally.session import scratch_dir
-from flashtally.operators.joins import join_lookup
+from flashtally.sinks.folder import delivered
 from flashtally.sinks.topics import topic_records
 from flashtally.tables import read_table
 
@@ -97,7 +97,7 @@ def province_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.count_distinct(user).alias("users")))
     names = read_table(spark, tables_dir, "province_codes").select(
         F.col("province_code").alias("_code"), F.col("name").alias("province_name"))
-    joined = join_lookup(counts, names, counts["province_code"] == names["_code"])
+    joined = counts.join(names, counts["province_code"] == names["_code"], "left")
     return joined.select("hour", "province_code", "province_name", "lines", "users")
 
 
@@ -153,5 +153,5 @@ def province_top_titles(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
 def kafka_string_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records published for each non-empty line: no key, the line as value."""
     non_empty = lines(spark, tables_dir).where(F.col("line") != "")
-    return topic_records(non_empty, F.col("line"), ACTIVITY_TOPIC).select(
-        "topic", "key", F.col("value").cast("string").alias("value"))
+    published = delivered(topic_records(non_empty, F.col("line"), ACTIVITY_TOPIC), "activity_topic")
+    return published.select("topic", "key", F.col("value").cast("string").alias("value"))

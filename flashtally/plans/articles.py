@@ -14,6 +14,7 @@ from flashtally.operators import text as words
 from flashtally.session import scratch_dir
 from flashtally.sinks.cells import cells_from_pairs
 from flashtally.sinks.documents import append_json_lines
+from flashtally.sinks.folder import delivered
 from flashtally.sources.documents import one_per_id, parse_documents
 from flashtally.tables import read_table
 
@@ -29,8 +30,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents(spark, tables_dir).select(
-        "doc_id", J.string_member("v", "$.body").alias("body"))
+    """``doc_id, body``; only these reach the shuffle that drops repeated documents."""
+    parsed = parse_documents(read_table(spark, tables_dir, "article_docs"))
+    return one_per_id(parsed.select("doc_id", J.string_member("v", "$.body").alias("body")))
 
 
 def word_count_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,8 +52,8 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts as wide-column cells: one cell per word under info_sink:bar_sink."""
-    return cells_from_pairs(word_count(spark, tables_dir), "word", "frequency",
-                            WORD_FAMILY, WORD_QUALIFIER)
+    return delivered(cells_from_pairs(word_count(spark, tables_dir), "word", "frequency",
+                                      WORD_FAMILY, WORD_QUALIFIER), "word_cells")
 
 
 def top_words_approx(spark: SparkSession, tables_dir: str, n: int = TOP_WORDS) -> DataFrame:
@@ -72,12 +74,13 @@ def source_year_test(v: str = "v", source: str = WEB_SOURCE, year: int = YEAR):
 
 def source_year_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of source 'web' whose year text starts with 2016."""
-    return documents(spark, tables_dir).where(source_year_test()).select("doc_id", "doc")
+    parsed = parse_documents(read_table(spark, tables_dir, "article_docs"))
+    return one_per_id(parsed.where(source_year_test()).select("doc_id", "doc"))
 
 
 def document_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of documents of source 'web' whose year text starts with 2016."""
-    return (documents(spark, tables_dir).where(source_year_test())
+    return (source_year_filter(spark, tables_dir)
             .agg(F.count(F.lit(1)).alias("n")))
 
 

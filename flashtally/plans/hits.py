@@ -16,6 +16,7 @@ from flashtally.operators.keyed import (last_window_counts, running_max_before,
                                         upsert)
 from flashtally.operators.ranking import leaderboard, top_n
 from flashtally.operators.windows import sliding_counts, sliding_top_n, tumbling_counts
+from flashtally.sinks.folder import delivered
 from flashtally.sources import topics
 from flashtally.tables import read_table
 
@@ -111,29 +112,27 @@ def book_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_tally_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, updating only."""
-    return update_only(book_tally(spark, tables_dir),
-                       latest_counts(spark, tables_dir).withColumnRenamed("item", "name"),
-                       "name", "count")
+    counts = latest_counts(spark, tables_dir).withColumnRenamed("item", "name")
+    return delivered(update_only(book_tally(spark, tables_dir), counts, "name", "count"), "book_tally")
 
 
 def book_tally_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, inserting new titles."""
-    return upsert(book_tally(spark, tables_dir),
-                  latest_counts(spark, tables_dir).withColumnRenamed("item", "name"),
-                  "name", "count")
+    counts = latest_counts(spark, tables_dir).withColumnRenamed("item", "name")
+    return delivered(upsert(book_tally(spark, tables_dir), counts, "name", "count"), "book_tally")
 
 
 def kv_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-value pairs: each title and its latest window count as decimal text."""
-    return latest_counts(spark, tables_dir).select(
-        F.col("item").alias("key"), F.col("count").cast("string").alias("value"))
+    return delivered(latest_counts(spark, tables_dir).select(
+        F.col("item").alias("key"), F.col("count").cast("string").alias("value")), "kv_pairs")
 
 
 def kv_hash_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash fields under one fixed hash: each title and its latest window count."""
-    return latest_counts(spark, tables_dir).select(
+    return delivered(latest_counts(spark, tables_dir).select(
         F.lit(HASH_NAME).alias("hash"), F.col("item").alias("field"),
-        F.col("count").cast("string").alias("value"))
+        F.col("count").cast("string").alias("value")), "kv_hash")
 
 
 # --- record reads -------------------------------------------------------------

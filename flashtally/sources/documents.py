@@ -18,7 +18,7 @@ from flashtally.functions import json as J
 
 def parse_documents(export: DataFrame, text_col: str = "doc") -> DataFrame:
     """Rows whose text parses as a JSON object: ``doc_id, doc, v`` (v is VARIANT)."""
-    parsed = export.select(F.col(text_col).alias("doc"), J.parse(text_col).alias("v"))
+    parsed = J.with_parsed(export.select(F.col(text_col).alias("doc")), "doc", "v")
     return (parsed.where(J.is_object("v"))
                   .select(J.string_member("v", "$._id").alias("doc_id"), "doc", "v"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flashtally.functions.text import utf8_text
-from flashtally.operators.joins import join_lookup
+from flashtally.tables import stream_path
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -66,8 +66,8 @@ def hits(envelopes: DataFrame, *extra: str) -> DataFrame:
 
 
 def key_is(key: str, col: str = "key") -> Column:
-    """True when the record key is exactly the UTF-8 bytes of ``key``."""
-    return F.coalesce(F.col(col) == F.lit(bytearray(key.encode("utf-8"))), F.lit(False))
+    """True when the record key is exactly the UTF-8 bytes of ``key``; null without a key."""
+    return F.col(col) == F.lit(bytearray(key.encode("utf-8")))
 
 
 def seek_from_time(envelopes: DataFrame, at: Column | str) -> DataFrame:
@@ -87,12 +87,12 @@ def from_offsets(envelopes: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after a start offset per partition, inclusive.
 
     ``starts`` holds ``topic, partition, start``; partitions absent from it are
-    not read. It has one row per topic partition, so it is persisted, its size
-    checked and then broadcast: the records never shuffle on the partition key,
-    which could put a hot partition into one task.
+    not read. It has one row per topic partition and is computed first, so that
+    the planner knows its size in bytes when it chooses the join.
     """
     table = starts.select("topic", "partition", F.col("start").alias("_start")).persist()
-    return (join_lookup(envelopes, table, ["topic", "partition"], "inner")
+    table.count()
+    return (envelopes.join(table, ["topic", "partition"])
             .where(F.col("offset") >= F.col("_start"))
             .drop("_start"))
 
@@ -146,15 +146,12 @@ def read_envelope_files(spark: SparkSession, path: str, stream: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Read archived envelopes (Parquet) as a batch or as a file stream.
 
-    A stream reads the folder ``path`` (or the folder of a single ``.parquet``
-    file, filtered to that file name) and picks up new files as they arrive.
+    ``path`` is one file or a folder of part files. A stream picks up new files
+    as they arrive.
     """
     if not stream:
         return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))

@@ -14,6 +14,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """The path under which a file stream finds a table, be it one file or a folder of part files.
+
+    A stream takes a folder or a pattern; the braces make a pattern that matches just this name.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of the data folder.
 

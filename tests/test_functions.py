@@ -40,10 +40,10 @@ def test_kafka_options():
     by_time = topics.kafka_options("b:9092", topic="book-hits", starting_timestamp_ms=1000)
     assert by_time["subscribe"] == "book-hits" and by_time["startingTimestamp"] == "1000"
     assert by_time["startingOffsetsByTimestampStrategy"] == "latest"
-    fixed = topics.kafka_options("b:9092", pattern="test-topic-[0-9]",
-                                 starting_offsets={"test-topic-1": {0: 23, 1: 31, 2: 43}})
-    assert fixed["subscribePattern"] == "test-topic-[0-9]"
-    assert json.loads(fixed["startingOffsets"]) == {"test-topic-1": {"0": 23, "1": 31, "2": 43}}
+    fixed = topics.kafka_options("b:9092", pattern="orders-(a|b)",
+                                 starting_offsets={"orders-a": {0: 5, 4: 17}})
+    assert fixed["subscribePattern"] == "orders-(a|b)"
+    assert json.loads(fixed["startingOffsets"]) == {"orders-a": {"0": 5, "4": 17}}
     with pytest.raises(ValueError):
         topics.kafka_options("b:9092")
 
