@@ -11,8 +11,9 @@ are handled once. Then:
    similarity reaches the threshold is below the chosen miss probability.
 3. The similarity of the survivors is computed from the full shingle sets.
 4. Bands whose classes are not all connected by then have their remaining pairs
-   compared too, in blocks, so that a large group of copies costs one comparison
-   per member but no link between different groups is overlooked.
+   compared and checked too, in blocks of bounded size. Only links that connect
+   something new leave a block, so a large group of copies is never written out
+   as pairs, and no link between different groups is overlooked.
 
 Shingles and classes are named by 64-bit hashes.
 """
@@ -45,6 +46,9 @@ BLOCK_ROWS = 1024
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, sketch binary"
 _SETS = "text_key long, shingles array<long>"
+#: What names a run of rows to compare, and the columns that comparing takes.
+RUN = ["band", "lo", "hi"]
+_OPEN = [*RUN, "side", "set_id", "component", "sketch", "bands"]
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,40 +163,45 @@ def _prune(batches: Iterator[pa.RecordBatch], similarity: float, miss: float, wi
             yield batch.select([0, 1]).take(pa.array(keep))
 
 
-def _cross(batches: Iterator[pa.RecordBatch], similarity: float, miss: float, width: int) -> Iterator[pa.RecordBatch]:
-    """Surviving pairs of rows in the same run that belong to different components."""
-    for table, starts in runs.whole_runs(batches, ["band", "lo", "hi"]):
-        ids, part, side = (table.column(k).to_numpy() for k in ("set_id", "component", "side"))
-        within = table.column("lo").to_numpy() == table.column("hi").to_numpy()
-        sketch = _sketches(table.column("sketch"), width)
-        for i, j in runs.row_pairs(starts):
-            open_ = (part[i] != part[j]) & (within[i] | (side[i] != side[j]))
-            i, j = i[open_], j[open_]
-            keep = may_link(sketch[i], sketch[j], similarity, miss)
-            if len(keep):
-                i, j = ids[i[keep]], ids[j[keep]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(i, j)), pa.array(np.minimum(i, j))],
-                                                 names=["a", "b"])
-
-
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float, n_words: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity.
-
-    Only texts that stand for a class in some pair are read again.
-    """
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = stored(classes.join(ends, "set_id").select("set_id", "doc_key", "text_key"), "wanted")
-    texts = (docs.join(wanted.select("doc_key", "text_key"), ["doc_key", "text_key"], "left_semi")
-             .select("text_key", "text").mapInArrow(partial(_shingle_sets, n_words=n_words), _SETS))
-    sets = stored(wanted.select("set_id", "text_key").join(texts, "text_key")
-                  .dropDuplicates(["set_id"]).select("set_id", "shingles"), "sets")
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(one, "a").join(two, "b")
-            .withColumn("_common", common)
-            .where(F.col("_common") >= F.lit(similarity) * (F.size("_a") + F.size("_b") - F.col("_common")) - 1e-9)
-            .select("a", "b"))
+def _open_pairs(table: pa.Table, starts: np.ndarray, similarity: float, miss: float,
+                width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that survive pruning, belong to different components and share no earlier band."""
+    band, part, side, lo, hi = (table.column(k).to_numpy() for k in ("band", "component", "side", "lo", "hi"))
+    bands, sketch = np.stack(table.column("bands").to_numpy()), _sketches(table.column("sketch"), width)
+    found = [(np.zeros(0, dtype=np.int64),) * 2]
+    for i, j in runs.row_pairs(starts):
+        meet = (part[i] != part[j]) & ((lo[i] == hi[i]) | (side[i] != side[j]))
+        i, j = i[meet], j[meet]
+        keep = may_link(sketch[i], sketch[j], similarity, miss)
+        i, j = i[keep], j[keep]
+        first = bands[i, (bands[i] == bands[j]).argmax(axis=1)] == band[i]
+        found.append((i[first], j[first]))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
+
+
+def _open_rows(batches: Iterator[pa.RecordBatch], **pruning) -> Iterator[pa.RecordBatch]:
+    """The rows that have an open pair in their run."""
+    for table, starts in runs.whole_runs(batches, RUN):
+        rows = np.unique(np.concatenate(_open_pairs(table, starts, **pruning)))
+        yield from table.take(pa.array(rows)).to_batches()
+
+
+def _merge(batches: Iterator[pa.RecordBatch], **pruning) -> Iterator[pa.RecordBatch]:
+    """Links, proven on the full sets, that connect components; pairs connected by then are skipped."""
+    for table, starts in runs.whole_runs(batches, RUN):
+        i, j = _open_pairs(table, starts, **pruning)
+        ids, sets = table.column("set_id").to_numpy(), table.column("shingles").to_numpy()
+        _, part = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        links = []
+        for row in np.unique(i):
+            for other in j[i == row]:
+                if part[row] != part[other]:
+                    common = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
+                    if common >= pruning["similarity"] * (len(sets[row]) + len(sets[other]) - common) - 1e-9:
+                        part[part == part[other]] = part[row]
+                        links.append((ids[row], ids[other]))
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)],
+                                         names=["a", "b"])
 
 
 def near_documents(docs: DataFrame, similarity: float = SIMILARITY, n_words: int = SHINGLE_WORDS,
@@ -215,36 +224,45 @@ def near_documents(docs: DataFrame, similarity: float = SIMILARITY, n_words: int
     doc_key = F.coalesce("doc_id", F.lit(-1)).alias("doc_key")
     classes = stored(signed.where("set_id is not null").select("*", doc_key)
                      .dropDuplicates(["set_id"]).drop("doc_id", "n_shingles"), "classes")
-    keyed = keyed.select("text", "text_key", doc_key)
-
     in_bands = classes.select("set_id", F.explode("bands").alias("band"))
     shared = stored(in_bands.groupBy("band").agg(F.min("set_id").alias("seed"), F.max("set_id").alias("_last"),
                                                  F.count(F.lit(1)).alias("n_rows"))
                     .where("seed < _last").drop("_last"), "shared_bands")
     members = stored(in_bands.join(shared, "band"), "band_members")
 
-    sketch = classes.select("set_id", "sketch")
-    stars = (members.where("set_id != seed").select(F.col("set_id").alias("a"), F.col("seed").alias("b")).distinct()
-             .join(sketch.toDF("a", "_a"), "a").join(sketch.toDF("b", "_b"), "b").select("a", "b", "_a", "_b"))
-    pruning = {"similarity": similarity, "miss": miss, "width": width}
-    pairs = stored(stars.mapInArrow(partial(_prune, **pruning), "a long, b long"), "pairs")
-    links = stored(_linked(pairs, classes, keyed, similarity, n_words), "links")
+    # Only texts that stand for a class with a candidate are read again. The list of them grows
+    # with the corpus, so it is never broadcast.
+    wanted = stored(classes.join(members.select("set_id").distinct(), "set_id")
+                    .select("set_id", "doc_key", "text_key"), "wanted")
+    texts = (keyed.select("text", "text_key", doc_key)
+             .join(wanted.select("doc_key", "text_key").hint("merge"), ["doc_key", "text_key"], "left_semi")
+             .select("text_key", "text").mapInArrow(partial(_shingle_sets, n_words=n_words), _SETS))
+    sets = stored(wanted.select("set_id", "text_key").join(texts, "text_key")
+                  .dropDuplicates(["set_id"]).select("set_id", "shingles"), "sets")
 
+    pruning = {"similarity": similarity, "miss": miss, "width": width}
+    sketch = classes.select("set_id", "sketch")
+    pairs = (members.where("set_id != seed").select(F.col("set_id").alias("a"), F.col("seed").alias("b")).distinct()
+             .join(sketch.toDF("a", "_a"), "a").join(sketch.toDF("b", "_b"), "b").select("a", "b", "_a", "_b")
+             .mapInArrow(partial(_prune, **pruning), "a long, b long"))
+    common = F.size(F.array_intersect("_a", "_b"))
+    links = stored(stored(pairs, "pairs").join(sets.toDF("a", "_a"), "a").join(sets.toDF("b", "_b"), "b")
+                   .withColumn("_common", common)
+                   .where(F.col("_common") >= F.lit(similarity) * (F.size("_a") + F.size("_b") - F.col("_common")) - 1e-9)
+                   .select("a", "b"), "links")
     groups = stored(components(links), "groups")
-    placed = members.where("n_rows > 2").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
-    placed = stored(placed, "placed")
+
+    placed = stored(members.where("n_rows > 2").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                    .withColumn("component", F.coalesce("component", "set_id")), "placed")
     split = stored(placed.groupBy("band").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi"))
                    .where("_lo < _hi").select("band"), "split_bands")
-    blocks = runs.block_pairs(placed.join(split, "band").join(sketch, "set_id"),
-                              F.col("n_rows"), F.col("set_id"), BLOCK_ROWS)
-    more = runs.dealt(blocks.select("band", "lo", "hi", "side", "set_id", "component", "sketch"),
-                      ["band", "lo", "hi"]).mapInArrow(partial(_cross, **pruning), "a long, b long").distinct()
-    more = stored(more.join(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")),
-                            ["a", "b"], "left_anti"), "more_pairs")
-    if not more.isEmpty():
-        links = links.union(_linked(more, classes, keyed, similarity, n_words))
-        groups = stored(components(links), "groups")
+    blocks = runs.block_pairs(placed.join(split, "band").join(classes.select("set_id", "sketch", "bands"), "set_id"),
+                              F.col("n_rows"), F.col("set_id"), BLOCK_ROWS).select(*_OPEN)
+    open_ = stored(runs.dealt(blocks, RUN).mapInArrow(partial(_open_rows, **pruning), blocks.schema), "open_rows")
+    merging = stored(runs.dealt(open_.join(sets, "set_id"), RUN)
+                     .mapInArrow(partial(_merge, **pruning), "a long, b long"), "merging_links")
+    if not merging.isEmpty():
+        groups = stored(components(links.union(merging)), "groups")
 
     return _named(signed, groups)
 
