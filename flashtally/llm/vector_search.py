@@ -4,7 +4,7 @@ A bounded sample of the vectors fixes the centroids; a penalty on large clusters
 keeps the lists of similar size. Every vector goes to the list of its nearest
 centroid, and a vector near a boundary to further lists about as near. A query
 looks for centroids in a neighbour graph held in memory and reads the lists
-whose distance is within a ratio of the nearest one's. In them all vectors are
+whose distance is within a ratio of that of its nearest ones. In them all vectors are
 compared in double precision.
 
 The largest inner product becomes the smallest distance once every vector has
@@ -34,8 +34,10 @@ NEAREST = 20
 SAMPLE_ROWS, ROWS_PER_LIST = 40_000, 20
 #: Lists a vector may be in, and how much farther than its nearest centroid theirs may be.
 COPIES, BOUNDARY = 2, 1.1
-#: Lists a query may read, and how much farther than the nearest they may be.
-LISTS, RATIO = 176, 1.6
+#: Lists a query may read, and how much farther than the anchor they may be. The anchor is the
+#: eighth nearest centroid: the nearest one can be as close as a group of copies, and would then
+#: shut out every other list.
+LISTS, RATIO, ANCHOR = 176, 1.3, 7
 NEIGHBOURS = 24
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
@@ -126,7 +128,8 @@ def _place(batches: Iterator[pa.RecordBatch], graph, length: float, most: int, r
                 rows[:, -1] = 0
                 rows /= np.sqrt((rows**2).sum(1, keepdims=True))
             lists, far = graph.value.nearest(rows, most)
-            near = far <= far[:, :1] * ratio + 1e-12
+            anchor = min(ANCHOR if query else 0, far.shape[1] - 1)
+            near = far <= far[:, anchor:anchor + 1] * ratio + 1e-12
             ends = np.concatenate([[0], np.cumsum(near.sum(1))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[near].astype(np.int32)))],
