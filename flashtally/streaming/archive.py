@@ -1,9 +1,10 @@
 """Archiving the hits stream into Parquet, partitioned by hour, each record once.
 
-Every micro-batch keeps the records not seen before and writes them under
+The stream drops repeated records. Every micro-batch writes the rest under
 ``hour=<UTC hour>/batch=<batch id>`` with dynamic partition overwrite, so a
-batch replayed after a failure replaces exactly its own files. Offsets are kept
-in the checkpoint, so a restart resumes without gaps or repeats.
+batch replayed after a failure replaces exactly its own files. Offsets and the
+ids of seen records are kept in the checkpoint, so a restart resumes without
+gaps or repeats.
 """
 
 from __future__ import annotations
@@ -12,30 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashtally.functions.text import utf8_text
-from flashtally.streaming.state import BatchState, new_records
+from flashtally.sources.topics import RECORD_ID
 
 ARCHIVE_COLUMNS = ["hour", "topic", "partition", "offset", "timestamp", "behaviour", "item"]
 
 
 class HitArchive:
-    def __init__(self, archive_dir: str, state_dir: str):
+    def __init__(self, archive_dir: str):
         self.archive_dir = archive_dir.rstrip("/")
-        self.state = BatchState(state_dir)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch.select("key", "value", "topic", "partition", "offset",
-                                         "timestamp"), self.state, batch_id)
-        rows = fresh.select(F.date_trunc("hour", "timestamp").alias("hour"), "topic", "partition",
-                            "offset", "timestamp", utf8_text("key").alias("behaviour"),
+        rows = batch.select(F.date_trunc("hour", "timestamp").alias("hour"), *RECORD_ID,
+                            "timestamp", utf8_text("key").alias("behaviour"),
                             utf8_text("value").alias("item"), F.lit(batch_id).alias("batch"))
-        (rows.write.mode("overwrite")
+        # Rows of an hour are brought together so that a batch writes few files per hour.
+        (rows.hint("rebalance", "hour").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("hour", "batch")
              .parquet(self.archive_dir))
-        fresh.unpersist()
 
     def start(self, hits_stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = (hits_stream.writeStream.foreachBatch(self.process)
+        records = hits_stream.select("key", "value", *RECORD_ID, "timestamp").dropDuplicates(RECORD_ID)
+        writer = (records.writeStream.foreachBatch(self.process)
                              .option("checkpointLocation", checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -1,6 +1,6 @@
 """Relaying monitoring points from one topic to another, decoded and re-encoded.
 
-Each micro-batch keeps records not seen before, decodes their JSON payloads,
+The stream drops repeated records. Each micro-batch decodes the JSON payloads,
 sets undecodable records aside with their envelope, and re-encodes each point
 as a JSON object (``name``, ``timestamp``, ``fields``, ``tags``) without null
 members or null map entries. The records are handed to a publisher (Spark's
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from flashtally.operators import records
 from flashtally.sinks.topics import publish
-from flashtally.sources.topics import kafka_options, read_kafka
-from flashtally.streaming.state import BatchState, new_records
+from flashtally.sources.topics import RECORD_ID, kafka_options, read_kafka
 
 OUT_COLUMNS = ["source_partition", "source_offset", "out_topic", "value"]
 ENVELOPE = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -32,20 +31,17 @@ def encode_metric() -> Column:
 
 
 class MetricRelay:
-    def __init__(self, state_dir: str, out_topic: str,
+    def __init__(self, out_topic: str,
                  publish: Callable[[DataFrame, int], None],
                  reject: Callable[[DataFrame, int], None] | None = None):
-        self.state = BatchState(state_dir)
         self.out_topic = out_topic
         self.publish = publish
         self.reject = reject
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = new_records(batch.select(*ENVELOPE), self.state, batch_id)
-        self.state.write(fresh, "records", batch_id)
-        fresh.unpersist()
-        parsed = records.parse_payloads(
-            batch.sparkSession.read.parquet(self.state.path("records", batch_id)))
+        # Rejects and points both read the batch.
+        batch = batch.persist()
+        parsed = records.parse_payloads(batch)
         if self.reject is not None:
             self.reject(records.rejects(parsed, ENVELOPE), batch_id)
         points = records.decode_metrics(parsed, [F.col("partition").alias("source_partition"),
@@ -54,10 +50,12 @@ class MetricRelay:
                             F.lit(self.out_topic).alias("out_topic"),
                             encode_metric().alias("value"))
         self.publish(out, batch_id)
+        batch.unpersist()
 
     def start(self, metric_stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = (metric_stream.writeStream.foreachBatch(self.process)
-                               .option("checkpointLocation", checkpoint))
+        once = metric_stream.select(*ENVELOPE).dropDuplicates(RECORD_ID)
+        writer = (once.writeStream.foreachBatch(self.process)
+                      .option("checkpointLocation", checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()

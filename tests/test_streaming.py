@@ -2,6 +2,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flashtally.operators.keyed import last_window_counts
@@ -83,7 +84,7 @@ def test_replaying_a_batch_changes_nothing(spark, folder):
 
 
 def test_archive_keeps_each_record_once(spark, folder):
-    job = HitArchive(f"{folder}/archive", f"{folder}/state")
+    job = HitArchive(f"{folder}/archive")
     run_portions(spark, folder, PORTIONS, lambda s: job.start(s, f"{folder}/ckpt"))
     got = job.content(spark)
     ids = {(r[2], r[3], r[4]) for r in all_rows(PORTIONS)}
@@ -107,7 +108,7 @@ def test_relay_encodes_points_without_nulls(spark, folder):
                 [metric('{"name":"c<","timestamp":1,"fields":{"a":1}}', 0, 0, 1),
                  metric('{"timestamp":3}', 1, 0, 4)]]
     rejects = f"{folder}/rejects"
-    job = MetricRelay(f"{folder}/state", "metrics-out", parquet_publisher(f"{folder}/out"),
+    job = MetricRelay("metrics-out", parquet_publisher(f"{folder}/out"),
                       parquet_publisher(rejects))
     run_portions(spark, folder, portions, lambda s: job.start(s, f"{folder}/ckpt"))
     import json
@@ -127,7 +128,7 @@ def test_watermark_drops_points_for_closed_windows(spark, folder):
         ms = int((T0 + dt.timedelta(seconds=second)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
         return '{"name":"n","timestamp":%d,"fields":{"value":1}}' % ms
 
-    portions = [[m(1, 0), m(2, 1)], [m(130, 2)], [m(131, 3)], [m(3, 4)], [m(900, 5)]]
+    portions = [[m(1, 0), m(2, 1), m(1, 0)], [m(130, 2), m(2, 1)], [m(131, 3)], [m(3, 4)], [m(900, 5)]]
     run_portions(spark, folder, portions,
                  lambda s: start_counts(s, f"{folder}/sink", f"{folder}/ckpt"))
     got = {(r["window_start"], r["count"]) for r in spark.read.parquet(f"{folder}/sink").collect()}
@@ -140,12 +141,21 @@ def test_table_replay_emits_each_row_once(spark, folder, sf0001):
     assert as_set(out) == as_set(src.select(*students.COLUMNS))
 
 
-def test_resume_with_small_id_blocks(spark, folder, monkeypatch):
-    from flashtally.streaming import state
+def test_a_lost_snapshot_is_an_error(spark, folder):
+    job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5)
+    first, second, _ = write_portions(spark, f"{folder}/src", PORTIONS)
+    job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(first), 0)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(second), 2)
 
-    monkeypatch.setattr(state, "ID_BLOCK", 2)
-    job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5, n=3)
-    run_portions(spark, folder, PORTIONS, lambda s: job.start(s, f"{folder}/ckpt"))
-    table = spark.createDataFrame(all_rows(PORTIONS), ENVELOPE_SCHEMA)
-    expected = hits.rank_windows(hits.item_sliding_counts(hit_rows(table), 10, 5))
-    assert as_set(job.board(spark)) == as_set(expected)
+
+def test_an_old_hit_touches_only_its_own_windows(spark, folder):
+    # made-up hits: the second batch holds one current hit and one from years before
+    job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5)
+    batches = [[hit("a", 1, 0, 0), hit("b", 5000, 0, 1)], [hit("c", -10**9, 0, 2), hit("c", 10_000, 0, 3)]]
+    for k, path in enumerate(write_portions(spark, f"{folder}/src", batches)):
+        job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), k)
+    ranked = spark.read.parquet(f"{folder}/state/rankings/batch=1")
+    assert {r["item"] for r in ranked.collect()} == {"c"}
+    table = spark.createDataFrame(all_rows(batches), ENVELOPE_SCHEMA)
+    assert as_set(job.board(spark)) == as_set(hits.rank_windows(hits.item_sliding_counts(hit_rows(table), 10, 5)))
