@@ -1,6 +1,6 @@
 import json
 
-from pyspark.sql import functions as F
+import pytest
 
 from flashtally.sinks import jdbc as jdbc_sink
 from flashtally.sinks import keyvalue
@@ -38,10 +38,30 @@ def test_keys_match_exactly_despite_blank_padding(spark):
 
 
 def test_mysql_statements_use_binary_keys():
-    upd = jdbc_sink.merge_statement("t", "s", ["name"], ["count"], insert=False, dialect="mysql")
+    (upd,) = jdbc_sink.merge_statements("t", "s", ["name"], ["count"], insert=False, dialect="mysql")
     assert "BINARY t.`name` = BINARY s.`name`" in upd
-    ins = jdbc_sink.merge_statement("t", "s", ["name"], ["count"], insert=True, dialect="mysql")
-    assert ins.startswith("INSERT INTO t") and "ON DUPLICATE KEY UPDATE" in ins
+    first, ins = jdbc_sink.merge_statements("t", "s", ["name"], ["count"], insert=True, dialect="mysql")
+    assert first == upd
+    assert ins.startswith("INSERT INTO t") and ins.endswith("WHERE BINARY t.`name` = BINARY s.`name`)")
+
+
+def test_append_moves_all_rows_or_none(spark, monkeypatch):
+    url = derby("append")
+    rows = spark.createDataFrame([(k, str(k)) for k in range(9)], "id int, name string")
+    jdbc_sink.create_table_like(spark, rows, url, "target")
+    jdbc_sink.append_all_or_nothing(spark, rows, url, "target", ["id", "name"])
+    jdbc_sink.append_all_or_nothing(spark, rows.limit(0), url, "target", ["id", "name"])
+    assert jdbc_sink.read_back(spark, url, "target").count() == 9
+    write = jdbc_sink.append
+
+    def twice(*args, **kwargs):
+        write(*args, **kwargs)
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(jdbc_sink, "append", twice)
+    with pytest.raises(RuntimeError, match="18 rows, but 9"):
+        jdbc_sink.append_all_or_nothing(spark, rows, url, "target", ["id", "name"])
+    assert jdbc_sink.read_back(spark, url, "target").count() == 9
 
 
 def test_key_value_writes_are_batched_and_last_write_wins(spark):
@@ -90,4 +110,3 @@ def test_document_append_keeps_duplicates(spark, tmp_path):
     append_json_lines(docs, str(tmp_path / "docs"))
     lines = [json.loads(r[0]) for r in spark.read.text(str(tmp_path / "docs")).collect()]
     assert len(lines) == 3 and {"Time": "x"} in lines
-    assert F is not None
