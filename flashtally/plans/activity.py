@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from flashtally.functions import text, times
 from flashtally.operators import activity as act
+from flashtally.operators.companions import companions
+from flashtally.operators.gaps import sessions
 from flashtally.operators.ranking import top_n
 from flashtally.operators.windows import sliding_counts
 from flashtally.session import scratch_dir
@@ -21,6 +23,8 @@ from flashtally.tables import read_table
 USER_WINDOW_S, USER_SLIDE_S = 5, 2
 GATHER_WINDOW_S = 2
 ACTIVITY_TOPIC = "activity"
+SESSION_IDLE_S = 30 * 60
+RECOMMENDED = 3
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,6 +154,24 @@ def province_top_titles(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
             .select("province_code", F.col("rank").cast("int"), "title", "lines"))
 
 
+def user_sessions(spark: SparkSession, tables_dir: str, idle_s: int = SESSION_IDLE_S) -> DataFrame:
+    """Each user's visits, separated by more than 30 idle minutes, with their lines and distinct titles."""
+    timed = act.timed_lines(lines(spark, tables_dir)).where(F.col("user_id") != "").select(
+        "user_id", F.unix_micros("ts").alias("us"), text.empty_to_null(act.f(act.TITLE)).alias("titles"))
+    found = sessions(timed, "user_id", "us", idle_s * 1_000_000, ["titles"])
+    return found.select("user_id", F.timestamp_micros("first").alias("session_start"),
+                        F.timestamp_micros("last").alias("session_end"), F.col("rows").alias("lines"), "titles")
+
+
+def also_viewed_titles(spark: SparkSession, tables_dir: str, n: int = RECOMMENDED) -> DataFrame:
+    """For each title the 3 others that most of its users viewed too, from well-formed lines."""
+    viewed = (act.with_fields(lines(spark, tables_dir)).where(F.size("_f") == act.FIELD_COUNT)
+              .select(act.f(act.USER).alias("user_id"), act.f(act.TITLE).alias("title"))
+              .where((F.col("user_id") != "") & (F.col("title") != "")))
+    found = companions(viewed, "user_id", "title", n)
+    return found.select(F.col("item").alias("title"), "rank", F.col("other").alias("also_viewed"), "users")
+
+
 def kafka_string_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records published for each non-empty line: no key, the line as value."""
     non_empty = lines(spark, tables_dir).where(F.col("line") != "")

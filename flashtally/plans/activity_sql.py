@@ -89,3 +89,34 @@ SELECT province_code, rank::INTEGER AS rank, title, lines FROM (
 KAFKA_STRING_SINK_SQL = """
 SELECT 'activity' AS topic, NULL::BLOB AS key, line AS value FROM activity_lines WHERE line <> ''
 """
+
+USER_SESSIONS_SQL = _PARTS + f""",
+timed AS (SELECT p[1] AS user_id, nullif(p[26], '') AS title, {_time('p[29]')} AS ts FROM parts
+          WHERE len(p) >= 29 AND p[1] <> ''),
+marked AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts))
+                              > 1800000000, true) AS opens
+           FROM timed WHERE ts IS NOT NULL),
+numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY ts
+                                                 ROWS UNBOUNDED PRECEDING) AS no FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines,
+       count(DISTINCT title) AS titles
+FROM numbered GROUP BY user_id, no
+"""
+
+ALSO_VIEWED_TITLES_SQL = _PARTS + """,
+viewed AS (SELECT DISTINCT p[1] AS user_id, p[26] AS title FROM parts
+           WHERE len(p) = 46 AND p[1] <> '' AND p[26] <> ''),
+pairs AS (SELECT a.title, b.title AS also_viewed, count(*) AS users
+          FROM viewed a JOIN viewed b ON a.user_id = b.user_id AND a.title <> b.title GROUP BY ALL)
+SELECT title, rank::INTEGER AS rank, also_viewed, users FROM (
+  SELECT *, row_number() OVER (PARTITION BY title ORDER BY users DESC, also_viewed) AS rank FROM pairs)
+WHERE rank <= 3
+"""
+
+ACTIVITY_TO_CELLS_SQL = f"""
+WITH rows AS ({ACTIVITY_TYPED_TABLE_SQL}),
+cells AS (UNPIVOT (SELECT * EXCLUDE (end_time) FROM rows WHERE user_id IS NOT NULL AND play_time IS NOT NULL)
+          ON COLUMNS(* EXCLUDE (user_id, play_time)) INTO NAME qualifier VALUE value)
+SELECT user_id AS row_key, 'cf1' AS family, qualifier, value, epoch_ms(play_time) AS version FROM cells
+QUALIFY row_number() OVER (PARTITION BY user_id, qualifier ORDER BY play_time DESC, value DESC) = 1
+"""

@@ -88,6 +88,23 @@ def board_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leaderboard(ranked, ["window_start", "window_end"], "rank", "item", "count")
 
 
+def board_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles that entered, left or moved on the live board at each refresh.
+
+    Every place is told twice: as the new one at its own refresh and as the old one
+    at the next. Where both agree, nothing changed.
+    """
+    board = board_ranking(spark, tables_dir)
+    none = F.lit(None).cast("int")
+    later = F.timestamp_micros(F.unix_micros("window_start") + F.lit(BOARD_SLIDE_S * 1_000_000))
+    told = board.select("item", F.explode(F.array(
+        F.struct(F.col("window_start").alias("at"), none.alias("old"), F.col("rank").alias("new")),
+        F.struct(later.alias("at"), F.col("rank").alias("old"), none.alias("new")))).alias("_t"))
+    return (told.groupBy(F.col("_t.at").alias("window_start"), "item")
+            .agg(F.max("_t.old").alias("old_rank"), F.max("_t.new").alias("new_rank"))
+            .where(~F.col("old_rank").eqNullSafe(F.col("new_rank"))))
+
+
 def daily_top_titles(spark: SparkSession, tables_dir: str,
                      zone: str = times.DEFAULT_ZONE) -> DataFrame:
     """The 3 most-hit titles of each local calendar day."""

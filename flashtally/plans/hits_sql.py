@@ -154,3 +154,11 @@ SELECT topic, "partition", "offset", "timestamp",
        (epoch_ms(seen) - epoch_ms("timestamp"))::BIGINT AS lateness_ms
 FROM s WHERE epoch_ms(seen) - epoch_ms("timestamp") > 5000
 """
+
+BOARD_CHANGES_SQL = f"""
+WITH board AS ({BOARD_RANKING_SQL}),
+next AS (SELECT window_start + INTERVAL 5 SECONDS AS window_start, item, rank FROM board)
+SELECT window_start, item, n.rank AS old_rank, b.rank AS new_rank
+FROM board b FULL OUTER JOIN next n USING (window_start, item)
+WHERE b.rank IS DISTINCT FROM n.rank
+"""

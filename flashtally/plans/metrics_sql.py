@@ -38,3 +38,11 @@ FROM points GROUP BY ALL
 METRIC_POINTS_SQL = _POINTS + """
 SELECT topic, "partition", "offset", name, ts_ms AS "timestamp", host, value FROM points
 """
+
+HOST_SILENCES_SQL = _POINTS + """,
+times AS (SELECT DISTINCT host, ts_ms FROM points WHERE host IS NOT NULL AND ts_ms IS NOT NULL),
+pairs AS (SELECT host, ts_ms AS last_seen, lead(ts_ms) OVER (PARTITION BY host ORDER BY ts_ms) AS seen_again
+          FROM times)
+SELECT *, coalesce(seen_again, (SELECT max(ts_ms) FROM times)) - last_seen AS silent_ms
+FROM pairs WHERE silent_ms > 600000
+"""

@@ -40,3 +40,14 @@ SELECT shopId, count(*) AS listed, min(price) AS min_price, max(price) AS max_pr
        avg(price) AS avg_price
 FROM latest WHERE status = 1 GROUP BY shopId
 """
+
+PRODUCT_TABLE_MERGE_SQL = _EVENTS + """,
+stamped AS (SELECT e.*, r."timestamp" >= TIMESTAMPTZ '2026-11-11 00:00:00+00' AS fresh
+            FROM events e JOIN rec r USING ("partition", "offset") WHERE id IS NOT NULL),
+newest AS (SELECT * FROM stamped
+           QUALIFY row_number() OVER (PARTITION BY id, fresh ORDER BY "offset" DESC) = 1)
+SELECT n.id, CASE WHEN o.id IS NULL THEN 'insert' ELSE 'update' END AS change, n."offset",
+       o.status AS old_status, n.status AS new_status, o.price AS old_price, n.price AS new_price
+FROM (SELECT * FROM newest WHERE fresh) n LEFT JOIN (SELECT * FROM newest WHERE NOT fresh) o USING (id)
+WHERE o.id IS NULL OR n."offset" > o."offset"
+"""

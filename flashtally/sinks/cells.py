@@ -26,13 +26,18 @@ def cells_from_pairs(pairs: DataFrame, key_col: str, value_col: str, family: str
 
 
 def cells_from_fields(rows: DataFrame, key: Column, family: str,
-                      columns: Sequence[tuple[str, Column]]) -> DataFrame:
-    """One cell per (row, column): ``columns`` pairs a qualifier with its value."""
+                      columns: Sequence[tuple[str, Column]], version: Column | None = None) -> DataFrame:
+    """One cell per (row, column): ``columns`` pairs a qualifier with its value.
+
+    With ``version`` the cells carry it in a column of that name.
+    """
+    stamp = [] if version is None else [version.alias("version")]
     entries = F.array(*[F.struct(F.lit(q).alias("q"), v.cast("string").alias("v"))
                         for q, v in columns])
-    return (rows.select(key.cast("string").alias("row_key"), F.explode(entries).alias("_c"))
+    return (rows.select(key.cast("string").alias("row_key"), F.explode(entries).alias("_c"), *stamp)
                 .select("row_key", F.lit(family).alias("family"),
-                        F.col("_c.q").alias("qualifier"), F.col("_c.v").alias("value")))
+                        F.col("_c.q").alias("qualifier"), F.col("_c.v").alias("value"),
+                        *["version" for _ in stamp]))
 
 
 def put_cells(cells: DataFrame, table: str, client_factory: Callable[[], object],

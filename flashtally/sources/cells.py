@@ -18,13 +18,13 @@ CELL_ID = ["row_key", "family", "qualifier"]
 def newest_cells(cells: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The newest version of each cell: ``*keys, value, version``.
 
-    Cells with equal keys and version are copies, so ``max_by`` picks one value
-    deterministically; it aggregates partially before the shuffle.
+    Among equal versions the greatest value in byte order stays. The maximum is
+    taken partially before the shuffle.
     """
     keys = keys or CELL_ID
     return (cells.groupBy(*keys)
-                 .agg(F.max_by("value", "version").alias("value"),
-                      F.max("version").alias("version")))
+                 .agg(F.max(F.struct("version", "value")).alias("_cell"))
+                 .select(*keys, "_cell.value", "_cell.version"))
 
 
 def column_scan(cells: DataFrame, family: str, qualifier: str) -> DataFrame:

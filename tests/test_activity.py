@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from flashtally.functions.text import split_fields
 from flashtally.plans import activity, activity_sql
-from tests.oracle import assert_matches, duck_rows
+from tests.oracle import assert_matches
 
 CASES = [
     (activity.split_log_fields, activity_sql.SPLIT_LOG_FIELDS_SQL),
@@ -39,17 +40,9 @@ def test_distinct_users_estimate_within_five_percent(spark, sf001):
         assert abs(est - r["u"]) <= 0.05 * r["u"]
 
 
-def test_split_keeps_empty_fields_and_surplus():
-    # made-up lines for the test
-    line = ",".join(str(i) for i in range(48)) + ","
-    fields = line.split(",", 45)
-    assert len(fields) == 46 and fields[-1] == "45,46,47,"
-
-
 def test_split_log_fields_edge_lines(spark):
     df = spark.createDataFrame([("",), ("a",), (",,",), ("x" + ",y" * 50,)], "line string")
     rows = {r["line"]: r["fields"] for r in
-            df.select("line", F.split("line", ",", 46).alias("fields")).collect()}
+            df.select("line", split_fields("line", 46).alias("fields")).collect()}
     assert rows[""] == [""] and rows["a"] == ["a"] and rows[",,"] == ["", "", ""]
     assert len(rows["x" + ",y" * 50]) == 46 and rows["x" + ",y" * 50][-1] == ",".join(["y"] * 6)
-    assert duck_rows is not None
