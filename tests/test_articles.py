@@ -58,4 +58,3 @@ def test_cased_words_keep_leading_empty_word(spark):
     df = spark.createDataFrame([(" Hello, hello!",), ("café au",), ("--",), ("",)], "t string")
     rows = [r[0] for r in df.select(cased_words("t")).collect()]
     assert rows == [["", "Hello", "hello"], ["caf", "au"], [], []]
-    assert F is not None
