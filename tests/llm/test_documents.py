@@ -136,6 +136,26 @@ def test_toxic_words_are_found_where_they_stand(spark):
     assert [[r.text[s.start:s.end] for s in r.spans] for r in got] == [["Grubface"], [], [], []]
 
 
+def test_rare_toxic_words_are_learnt_among_many_toxic_documents(spark):
+    # The insults are made up for this test: a common one, and two in 5 of 400 toxic documents each.
+    rng = np.random.default_rng(2)
+    text = lambda: " ".join(rng.choice([f"w{k}" for k in range(300)], 20))
+    insult = lambda k: "bocoo" if k < 5 else "zumpf" if k < 10 else "grubface"
+    rows = [(f"{text()} {insult(k)} {text()}", 1) for k in range(400)] + [(text(), 0) for _ in range(2400)]
+    marked = spark.createDataFrame(rows, "text string, toxic int")
+    asked = spark.createDataFrame([(k, f"w1 {w} w2") for k, w in enumerate(["grubface", "bocoo", "zumpf", "w3"])], "id int, text string")
+    results = []
+    # With room for few cues in tasks the others are joined, to the same effect.
+    for frequent in (toxic_spans.FREQUENT, 2):
+        model = toxic_spans.fit(marked, frequent=frequent)
+        assert (model.table is None) == (frequent > 2)
+        got = toxic_spans.toxic_spans(asked, model)
+        assert got.columns == ["id", "text", "score", "spans"]
+        results.append([(r.id, round(r.score, 6), r.spans) for r in got.orderBy("id").collect()])
+    assert results[0] == results[1]
+    assert [score > toxic_spans.THRESHOLD for _, score, _ in results[0]] == [True, True, True, False]
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = [(k, "w " * (1 + k * 7 % 50), f"s{k % 4}" if k % 9 else None) for k in range(800)]
     mix = source_mix.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))
