@@ -5,7 +5,8 @@ to its ancestors, the fewer the farther away. A container's points are
 discounted by the share of its text that is links. The container with the most
 points is the article; siblings that score well beside it belong to it too.
 Elements that are never article text (menus, forms, notices, reader comments and
-the like) are left out by their tag, role, class or id.
+the like) are left out by their tag, role, class or id. A class or id counts if
+all its words do, so ``with-sidebar`` names no sidebar.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _NAME = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -35,36 +36,50 @@ ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
                "th": {"td", "th", "tr"}, "option": {"option"}}
 OUTSIDE_TAGS = frozenset("nav footer aside form button fieldset dialog menu head".split())
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-#: Words in a class or id that mark what is not article text.
+#: Words of classes and ids that mark what is not article text.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr "
     "notice banner popup modal overlay newsletter subscribe subscription signup login share sharing social sidebar "
     "menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus replies related recommended footer "
     "pagination pager toolbar widget masthead".split())
+#: Words that can stand beside them in one name.
+BESIDE_NAMES = frozenset("site page main global top bottom left right header primary secondary post article section block "
+                         "box bar list links item items container wrapper wrap inner area buttons form icons".split())
+#: Readers can write more than the author; other named elements with most of the page's text hold the article.
+READER_NAMES = frozenset("comment comments disqus replies".split())
+#: Elements whose class and id say nothing: headings and paragraphs often have generated ones.
+UNNAMED_TAGS = frozenset("body html article main p h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
 
 
-def _outside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is left out together with all it holds."""
+INSIDE, NAMED, OUTSIDE = range(3)
+
+
+def _place(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element is left out with all it holds; ``NAMED``: unless it has most of the text."""
     if tag in OUTSIDE_TAGS or tag == "header" and not in_article:
-        return True
+        return OUTSIDE
+    place = INSIDE
     for name, value in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
-        name, value = name.lower(), value.strip("\"'").lower()
-        if (name in ("class", "id") and tag not in ("body", "html", "article", "main")
-                and not OUTSIDE_NAMES.isdisjoint(_NAME.findall(value))
-                or name == "role" and value in OUTSIDE_ROLES or name == "hidden"
-                or name == "aria-hidden" and value == "true"
-                or name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-    return False
+        name, value = name.lower(), value.strip("\"'")
+        if (name == "role" and value.lower() in OUTSIDE_ROLES or name == "hidden"
+                or name == "aria-hidden" and value.lower() == "true"
+                or name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
+            return OUTSIDE
+        if name in ("class", "id") and tag not in UNNAMED_TAGS:
+            for one in value.split():
+                words = set(_NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", one).lower()))
+                if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | BESIDE_NAMES:
+                    place = max(place, OUTSIDE if words & READER_NAMES else NAMED)
+    return place
 
 
 class Tree:
     """Elements in page order: tag, parent, whether left out; and the texts they hold."""
 
     def __init__(self, html: str):
-        self.tags, self.parents, self.out = ["#page"], [0], [False]
+        self.tags, self.parents, places = ["#page"], [0], [INSIDE]
         self.texts: list[tuple[int, str]] = []
         at, end, articles = 0, 0, 0
         for m in _TOKEN.finditer(html):
@@ -88,10 +103,42 @@ class Tree:
                 articles += tag in ("article", "main")
                 self.tags.append(tag)
                 self.parents.append(at)
-                self.out.append(self.out[at] or _outside(tag, m[4], articles > 0))
+                places.append(OUTSIDE if places[at] == OUTSIDE else _place(tag, m[4], articles > 0))
                 at = len(self.tags) - 1
         if end < len(html):
             self.texts.append((at, html[end:]))
+        self.out = self._left_out(places)
+
+    def _left_out(self, places: list[int]) -> list[bool]:
+        """A named element stays if it has most of the text, with the marked article or else with paragraphs or headings."""
+        plain, holds = [0] * len(places), [False] * len(places)
+        if NAMED in places:
+            seen = {tag for tag, place in zip(self.tags, places, strict=True) if place != OUTSIDE}
+            holders = seen & {"article", "main"} or UNNAMED_TAGS
+            holds = [tag in holders and place != OUTSIDE for tag, place in zip(self.tags, places, strict=True)]
+            for node, text in self.texts:
+                if places[node] != OUTSIDE and not self.linked(node):
+                    plain[node] += len(text.strip())
+            for node in range(len(places) - 1, 0, -1):
+                plain[self.parents[node]] += plain[node]
+                holds[self.parents[node]] |= holds[node]
+        out = [False] * len(places)
+        for node in range(1, len(places)):
+            out[node] = (out[self.parents[node]] or places[node] == OUTSIDE
+                         or places[node] == NAMED and not (holds[node] and 2 * plain[node] > plain[0]))
+        return out
+
+    def block(self, node: int) -> int:
+        while self.tags[node] in INLINE:
+            node = self.parents[node]
+        return node
+
+    def linked(self, node: int) -> bool:
+        while self.tags[node] in INLINE:
+            if self.tags[node] == "a":
+                return True
+            node = self.parents[node]
+        return False
 
     def _closed_for(self, at: int, tag: str) -> int:
         """Where a new block belongs: it ends an open paragraph, and a list item or cell of its own kind."""
@@ -110,10 +157,7 @@ def main_text(html: str) -> str:
     for node, text in tree.texts:
         if tree.out[node] or not (length := len(text.strip())):
             continue
-        linked = False
-        while tags[node] in INLINE:
-            linked |= tags[node] == "a"
-            node = parents[node]
+        linked, node = tree.linked(node), tree.block(node)
         size[node] += length
         links[node] += length * linked
         share = 0 if linked else length / 100 + text.count(",") + text.count("，") + text.count("、")

@@ -178,6 +178,16 @@ def test_page_text_keeps_the_article_only():
     assert [main_text(x) for x in ("", "<p>", "<nav>a</nav>", "<!-- x", "just text")] == ["", "", "", "", "just text"]
 
 
+def test_page_text_goes_by_whole_names():
+    long = "One long sentence of the article, with a comma. " * 5
+    page = f"""<body><div class="content with-sidebar"><h2 id="related-work">Related</h2><h2 id="how-to-share-files">Files</h2>
+      <p>{long}<a href="/hidden-valley">Valley</a></p><div class="main-nav">Menu</div><div class=ad>Buy</div></div></body>"""
+    assert main_text(page) == f"Related Files {long}Valley"
+    assert main_text(f"<div class=sidebar><p>{long}</p><div id=share>Share</div></div><p>End") == f"{long}End"
+    assert main_text(f"<div><p>Short.</p></div><div class=post-comments><p>{long}</p></div>") == "Short."
+    assert main_text(f"<div class=ad>{long}</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_chat_views_of_three_speakers(spark):
     # A made-up conversation.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (1, 1, "ann", "Hi"),
