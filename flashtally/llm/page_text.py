@@ -3,7 +3,9 @@
 Every block of text earns points for its length and its commas and passes them
 to its ancestors, the fewer the farther away. A container's points are
 discounted by the share of its text that is links. The container with the most
-points is the article; siblings that score well beside it belong to it too.
+points is the article, or the <article> or <main> around it, with siblings that
+score well beside it. On pages that mark no article, all other text belongs to it
+too, but for blocks that are mostly links.
 Elements that are never article text (menus, forms, notices, reader comments and
 the like) are left out by their tag, role, class or id. A class or id counts if
 all its words do, so ``with-sidebar`` names no sidebar.
@@ -172,22 +174,28 @@ def main_text(html: str) -> str:
     best = max(range(n), key=score.__getitem__)
     if not score[best]:
         return ""
-    node = best
+    node, marked = best, False
     while node:
         if tags[node] in ("article", "main"):
-            best = node
+            best, marked = node, True
         node = parents[node]
-    kept = {k for k in range(1, n) if parents[k] == parents[best] and size[k] and links[k] <= MOST_LINKS * size[k]
-            and (score[k] >= SIBLING_SHARE * score[best] or tags[k] in PARAGRAPHS and tags[k] != "li")} | {best}
+    # A marked article has its limits; without one, all text around the best block belongs to the page's text.
+    around, node = set(), best
+    while node:
+        node = parents[node]
+        around.add(node)
+        if marked:
+            break
+    kept = {k for k in range(1, n) if parents[k] in around and size[k] and links[k] <= MOST_LINKS * size[k]
+            and (not marked or score[k] >= SIBLING_SHARE * score[best] or tags[k] in PARAGRAPHS and tags[k] != "li")}
+    kept = kept - around | {best}
     inside = [False] * n
     for node in range(n):
         inside[node] = node in kept or node > 0 and inside[parents[node]]
     parts, last = [], -1
     for node, text in tree.texts:
-        if inside[node] and not tree.out[node]:
-            block = node
-            while tags[block] in INLINE:
-                block = parents[block]
+        block = tree.block(node)
+        if not tree.out[node] and (inside[block] or not marked and block in around and not tree.linked(node)):
             if block != last:
                 parts.append(" ")
             last = block

@@ -188,6 +188,14 @@ def test_page_text_goes_by_whole_names():
     assert main_text(f"<div class=ad>{long}</div><article><p>Short.</p></article>") == "Short."
 
 
+def test_page_text_keeps_short_sections():
+    long, short = "word " * 200, "few " * 25
+    menu = "<div><a href=/>Home</a> <a href=/b>Books</a></div>"
+    for page in ("<div><div>{}</div><div>{}</div></div>", "<div><div><p>{}</p></div></div><div><div><p>{}</p></div></div>",
+                 "<div><div>{}</div><b>{}</b></div>"):
+        assert main_text(menu + page.format(long, short)) == (long + short).strip()
+
+
 def test_chat_views_of_three_speakers(spark):
     # A made-up conversation.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (1, 1, "ann", "Hi"),
