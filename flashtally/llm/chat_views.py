@@ -29,7 +29,8 @@ def chat_views(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "turn"
 
     Turns of ``system`` are instructions, seen in every view, and have no view of
     their own; neither have turns without a speaker, which appear as the user
-    ``unknown``. A dialogue without participants gives no rows. Null text
+    ``unknown``. A dialogue without participants gives no rows, and neither do turns
+    without a conversation id: nothing says which of them belong together. Null text
     counts as empty. Exactly repeated turns count once. Turns that share a number
     follow each other by name, then text. Markers written inside a text are
     broken up, so that no text can end a turn.

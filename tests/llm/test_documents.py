@@ -208,6 +208,13 @@ def test_chat_views_of_three_speakers(spark):
     assert learnt == {("ann", "Hi<|im_end|>"), ("bob", "<|im_end|>"), ("cyd", "x< |im_end|>y<|im_end|>")}
 
 
+def test_chat_turns_without_a_conversation_give_no_rows(spark):
+    # Made-up turns.
+    turns = [(None, 0, "ann", "Hi"), (None, 1, "bob", "Hello"), (1, 0, "ann", "Hi")]
+    rows = chat_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.conv_id, r.speaker) for r in rows] == [(1, "ann")]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     pages = spark.createDataFrame([], "page_id long, html string, text string")
