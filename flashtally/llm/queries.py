@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from flashtally.llm.byte_pairs import decode, encode
 from flashtally.llm.chat_views import chat_views
+from flashtally.llm.exact_search import exact_search
+from flashtally.llm.hard_negatives import hard_negatives
 from flashtally.llm.lattice_score import lattice_scores
 from flashtally.llm.near_documents import near_documents
 from flashtally.llm.near_vectors import near_vectors
 from flashtally.llm.page_text import page_text
+from flashtally.llm.prefix_trie import ordered_turns, prefix_trie, with_shared_starts
 from flashtally.llm.source_mix import mixed
 from flashtally.llm.stages import RANKS_FILE, marked_documents, tokenizer_file
+from flashtally.llm.storage import stored
 from flashtally.llm.token_counts import token_counts
 from flashtally.llm.toxic_spans import THRESHOLD, fit, toxic_spans
 from flashtally.llm.vector_search import vector_search
@@ -95,3 +99,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings for every 20th one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return vector_search(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every 100th embedding; every 7th one counts under the next label."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, moved)
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tree of conversation starts, with what sharing them saves; ranges of ids share their first turns."""
+    said = read_table(spark, tables_dir, "conversations")
+    names = stored(said.select(F.col("conv_id").cast("long").alias("conv_id")).where("conv_id is not null").distinct(),
+                   "conversation_ids")
+    return prefix_trie(with_shared_starts(stored(ordered_turns(said), "ordered_turns"), names), names)
+
+
+def exact_nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every 20th one, in whole steps of 1/64."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return exact_search(vectors, vectors.where("vec_id % 20 = 0"))
