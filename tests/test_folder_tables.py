@@ -46,9 +46,17 @@ def test_metric_source_starts_at_positions_and_resumes(spark, tmp_path):
 
     table, out = str(tmp_path / "metric_log.parquet"), str(tmp_path / "out")
     positions = spark.createDataFrame([(0, 3), (9, 0)], "partition long, next_offset long")
-    for added, want in (([1, 2, 3, 4, 5, 4], [3, 4]), ([4, 6, 7], [3, 4, 6, 7])):
-        records(added).unionAll(records([8], partition=1)).write.mode("append").parquet(table)
-        start_metrics(topics.read_envelope_files(spark, table, stream=True), positions, "metrics", out).awaitTermination()
-        got = spark.read.parquet(f"{out}/metrics").orderBy("offset").collect()
-        assert [(r.offset, r.name, r.timestamp) for r in got] == [(o, f"m{o}", o) for o in want]
-    assert [r.offset for r in spark.read.parquet(f"{out}/rejects").collect()] == [5]
+    # Partition 1 has no saved position: it is read from its end at the first start. Partition 2 comes up later.
+    portions = [({0: [1, 2, 3, 4, 5, 4], 1: [1, 2]}, {0: [3, 4]}),
+                ({0: [4, 6, 7], 1: [2, 3, 4], 2: [0, 1]}, {0: [3, 4, 6, 7], 1: [3, 4], 2: [1]}),
+                ({1: [4, 6]}, {0: [3, 4, 6, 7], 1: [3, 4, 6], 2: [1]})]
+    for added, want in portions:
+        for partition, offsets in added.items():
+            records(offsets, partition).write.mode("append").parquet(table)
+        start_metrics(topics.read_envelope_files(spark, table, stream=True), topics.read_envelope_files(spark, table),
+                      positions, "metrics", out).awaitTermination()
+        got = spark.read.parquet(f"{out}/metrics").collect()
+        assert (sorted((r.partition, r.offset, r.name, r.timestamp) for r in got)
+                == [(p, o, f"m{o}", o) for p, offsets in want.items() for o in offsets])
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert sorted((r.partition, r.offset) for r in rejects) == [(0, 5), (2, 0)]
