@@ -1,8 +1,8 @@
 import datetime as dt
+import os
 import uuid
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flashtally.operators.keyed import last_window_counts
@@ -12,6 +12,7 @@ from flashtally.sources.topics import hits as hit_rows
 from flashtally.streaming.archive import HitArchive
 from flashtally.streaming.ranking import LiveRanking
 from flashtally.streaming.relay import MetricRelay, parquet_publisher
+from flashtally.streaming.state import BatchTable, blocks
 from flashtally.streaming.watermark import start_counts
 
 T0 = dt.datetime(2026, 11, 10, 14, 0, 0)
@@ -145,7 +146,7 @@ def test_a_lost_snapshot_is_an_error(spark, folder):
     job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5)
     first, second, _ = write_portions(spark, f"{folder}/src", PORTIONS)
     job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(first), 0)
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="block=1-1"):
         job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(second), 2)
 
 
@@ -155,7 +156,51 @@ def test_an_old_hit_touches_only_its_own_windows(spark, folder):
     batches = [[hit("a", 1, 0, 0), hit("b", 5000, 0, 1)], [hit("c", -10**9, 0, 2), hit("c", 10_000, 0, 3)]]
     for k, path in enumerate(write_portions(spark, f"{folder}/src", batches)):
         job.process(spark.read.schema(ENVELOPE_SCHEMA).parquet(path), k)
-    ranked = spark.read.parquet(f"{folder}/state/rankings/batch=1")
+    ranked = spark.read.parquet(f"{folder}/state/rankings/block=1-1")
     assert {r["item"] for r in ranked.collect()} == {"c"}
     table = spark.createDataFrame(all_rows(batches), ENVELOPE_SCHEMA)
     assert as_set(job.board(spark)) == as_set(hits.rank_windows(hits.item_sliding_counts(hit_rows(table), 10, 5)))
+
+
+def test_blocks_cover_all_batches_once():
+    for fan in (2, 3, 16):
+        for n in range(1, 300):
+            spans = [tuple(map(int, name.removeprefix("block=").split("-"))) for name in blocks(n, fan)]
+            assert [k for first, last in spans for k in range(first, last + 1)] == list(range(n))
+            assert len(spans) < fan * 9
+
+
+def test_stored_batches_stay_few_and_survive_replays(spark, tmp_path):
+    def table():
+        return BatchTable(str(tmp_path / "t"), "key long, n long",
+                          lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), fan=3)
+
+    job, folders = table(), []
+    for batch in range(30):
+        rows = spark.createDataFrame([(batch % 4, 1), (7, batch)], "key long, n long")
+        job.write(rows, batch)
+        if batch in (8, 13, 26):
+            # The batch failed after it was written, and another run of the job writes it again.
+            job = table()
+            job.write(rows, batch)
+        folders.append(len(list((tmp_path / "t").iterdir())))
+        assert job.batches(spark) == batch + 1
+    got = dict(map(tuple, table().read(spark, 30).collect()))
+    assert got == {0: 8, 1: 8, 2: 7, 3: 7, 7: sum(range(30))}
+    assert max(folders) < 25
+
+
+def test_ranking_over_many_batches_keeps_few_files(spark, folder):
+    # made-up hits: one batch every few seconds, some late
+    batches = [[hit("abc"[k % 3], 7 * k, 0, 2 * k), hit("abd"[k % 3], 5 * k, 0, 2 * k + 1)] for k in range(14)]
+    sent = {}
+    job = LiveRanking(f"{folder}/state", size_s=10, slide_s=5, fan=3,
+                      tally_sink=lambda df: sent.update(map(tuple, df.collect())))
+    for k, rows in enumerate(batches):
+        job.process(spark.createDataFrame(rows, ENVELOPE_SCHEMA), k)
+    table = spark.createDataFrame(all_rows(batches), ENVELOPE_SCHEMA)
+    assert as_set(job.board(spark)) == as_set(hits.rank_windows(hits.item_sliding_counts(hit_rows(table), 10, 5)))
+    last = dict(map(tuple, last_window_counts(hit_rows(table), "timestamp", "item", 10, 5).collect()))
+    assert dict(map(tuple, job.tally(spark).collect())) == last == sent
+    for name in ("panes", "tally", "rankings"):
+        assert len(os.listdir(f"{folder}/state/{name}")) <= 8
