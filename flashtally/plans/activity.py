@@ -25,6 +25,10 @@ GATHER_WINDOW_S = 2
 ACTIVITY_TOPIC = "activity"
 SESSION_IDLE_S = 30 * 60
 RECOMMENDED = 3
+# The sale's day in Asia/Shanghai.
+SALE_DAY = ("2026-11-10 16:00:00", "2026-11-11 16:00:00")
+# Binary logarithm of the entries that a user summary keeps: errors of about 0.6%, 256 KB at most.
+SUMMARY_SIZE = 15
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,3 +181,48 @@ def kafka_string_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     non_empty = lines(spark, tables_dir).where(F.col("line") != "")
     published = delivered(topic_records(non_empty, F.col("line"), ACTIVITY_TOPIC), "activity_topic")
     return published.select("topic", "key", F.col("value").cast("string").alias("value"))
+
+
+def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and distinct users of every town, district, city and province, and of the whole log.
+
+    Lines are counted per town and user first, so the five levels are computed from
+    one row for each of these rather than from the log.
+    """
+    codes = list(act.CODE_FIELDS)
+    rows = act.with_fields(lines(spark, tables_dir)).where(F.size("_f") == act.FIELD_COUNT).select(
+        *[act.f(i).alias(name) for name, i in act.CODE_FIELDS.items()], text.empty_to_null(act.f(act.USER)).alias("user"))
+    seen = rows.groupBy(*codes, "user").agg(F.count(F.lit(1)).alias("lines"))
+    level = F.lit(len(codes)) - F.bit_count(F.grouping_id())
+    return seen.rollup(*codes).agg(level.cast("int").alias("level"), F.sum("lines").alias("lines"),
+                                   F.count_distinct("user").alias("users")).where("lines > 0").select(
+        "level", *codes, "lines", "users")
+
+
+def store_audiences(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Write one summary of the users of each province and hour: ``province_code, hour, users``."""
+    timed = act.timed_lines(lines(spark, tables_dir)).where(F.col("user_id") != "")
+    (timed.groupBy(act.f(act.PROVINCE_CODE).alias("province_code"), times.hour_utc("ts").alias("hour"))
+     .agg(F.theta_sketch_agg("user_id", SUMMARY_SIZE).alias("users")).write.parquet(folder))
+
+
+def shared_audiences(audiences: DataFrame, start: str, end: str) -> DataFrame:
+    """Estimate the users that each two provinces have together and in common from ``start`` to ``end`` (UTC hours).
+
+    Reads the stored summaries only. There is one row per pair of provinces, as asked for.
+    """
+    span = (F.col("hour") >= F.lit(start).cast("timestamp")) & (F.col("hour") < F.lit(end).cast("timestamp"))
+    whole = audiences.where(span).groupBy("province_code").agg(F.theta_union_agg("users", SUMMARY_SIZE).alias("users"))
+    a = whole.select(F.col("province_code").alias("province_a"), F.col("users").alias("_a"))
+    b = whole.select(F.col("province_code").alias("province_b"), F.col("users").alias("_b"))
+    return a.join(b, F.col("province_a") < F.col("province_b")).select(
+        "province_a", "province_b",
+        F.theta_sketch_estimate(F.theta_union("_a", "_b", SUMMARY_SIZE)).cast("double").alias("users_either"),
+        F.theta_sketch_estimate(F.theta_intersection("_a", "_b")).cast("double").alias("users_both"))
+
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users that each two provinces shared on the day of the sale, from stored hourly summaries."""
+    folder = scratch_dir(spark, "audiences")
+    store_audiences(spark, tables_dir, folder)
+    return shared_audiences(spark.read.parquet(folder), *SALE_DAY)

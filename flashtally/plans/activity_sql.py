@@ -120,3 +120,24 @@ cells AS (UNPIVOT (SELECT * EXCLUDE (end_time) FROM rows WHERE user_id IS NOT NU
 SELECT user_id AS row_key, 'cf1' AS family, qualifier, value, epoch_ms(play_time) AS version FROM cells
 QUALIFY row_number() OVER (PARTITION BY user_id, qualifier ORDER BY play_time DESC, value DESC) = 1
 """
+
+REGION_TOTALS_SQL = _PARTS + """,
+rows AS (SELECT p[8] AS province_code, p[9] AS city_code, p[10] AS district_code, p[11] AS town_code,
+                nullif(p[1], '') AS u FROM parts WHERE len(p) = 46)
+SELECT (4 - bit_count(grouping_id(province_code, city_code, district_code, town_code)))::INTEGER AS level,
+       province_code, city_code, district_code, town_code, count(*) AS lines, count(DISTINCT u) AS users
+FROM rows GROUP BY ROLLUP (province_code, city_code, district_code, town_code) HAVING count(*) > 0
+"""
+
+# Exact numbers of users of each two provinces on the day of the sale, for checking estimates.
+SHARED_USERS_SQL = _TIMED + """,
+seen AS (SELECT DISTINCT province_code, user_id FROM valid WHERE user_id <> ''
+         AND ts >= TIMESTAMPTZ '2026-11-10 16:00:00+00' AND ts < TIMESTAMPTZ '2026-11-11 16:00:00+00'),
+sizes AS (SELECT province_code, count(*) AS n FROM seen GROUP BY ALL),
+shared AS (SELECT a.province_code AS a, b.province_code AS b, count(*) AS n FROM seen a JOIN seen b USING (user_id)
+           WHERE a.province_code < b.province_code GROUP BY ALL)
+SELECT x.province_code AS province_a, y.province_code AS province_b, x.n + y.n - coalesce(s.n, 0) AS users_either,
+       coalesce(s.n, 0) AS users_both
+FROM sizes x JOIN sizes y ON x.province_code < y.province_code
+LEFT JOIN shared s ON s.a = x.province_code AND s.b = y.province_code
+"""

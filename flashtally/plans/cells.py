@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashtally.functions import text
+from flashtally.session import scratch_dir
+from flashtally.sinks import bulk
 from flashtally.sinks.cells import cells_from_fields
 from flashtally.sources import cells as C
 from flashtally.tables import read_table
@@ -53,3 +55,12 @@ def lines_to_puts(lines: DataFrame, line_col: str = "line", family: str = PUT_FA
     parts = lines.select(text.split_fields(line_col).alias("_p"))
     return cells_from_fields(parts, text.field("_p", 0), family,
                              [("name", text.field("_p", 1)), ("age", text.field("_p", 2))])
+
+
+def cell_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All cells and versions written as files for a bulk load, and read back with their file and position."""
+    columns = ["row_key", "family", "qualifier", "version", "value"]
+    placed = bulk.with_files(bulk.in_storage_order(cell_table(spark, tables_dir).select(*columns).distinct()))
+    folder = scratch_dir(spark, "bulk_load")
+    bulk.write_files(placed, folder)
+    return spark.read.parquet(folder).select(F.col("file").cast("long").alias("file"), "position", *columns)

@@ -162,3 +162,10 @@ SELECT window_start, item, n.rank AS old_rank, b.rank AS new_rank
 FROM board b FULL OUTER JOIN next n USING (window_start, item)
 WHERE b.rank IS DISTINCT FROM n.rank
 """
+
+RISING_TITLES_SQL = _HITS + """,
+counts AS (SELECT us // 600000000 AS w, item, count(*) AS hits FROM hits GROUP BY ALL)
+SELECT make_timestamp(c.w * 600000000) AS window_start, c.item, c.hits, coalesce(p.hits, 0) AS previous
+FROM counts c LEFT JOIN counts p ON p.item = c.item AND p.w = c.w - 1
+WHERE c.hits >= 10 AND c.hits >= 3 * coalesce(p.hits, 0)
+"""

@@ -46,3 +46,26 @@ pairs AS (SELECT host, ts_ms AS last_seen, lead(ts_ms) OVER (PARTITION BY host O
 SELECT *, coalesce(seen_again, (SELECT max(ts_ms) FROM times)) - last_seen AS silent_ms
 FROM pairs WHERE silent_ms > 600000
 """
+
+HITS_DURING_SILENCES_SQL = f"""
+WITH hits AS (SELECT epoch_ms("timestamp") AS ms FROM (SELECT DISTINCT * FROM hit_log) WHERE value IS NOT NULL)
+SELECT s.*, (SELECT count(*) FROM hits WHERE ms > s.last_seen AND CASE WHEN s.seen_again IS NULL
+             THEN ms <= s.last_seen + s.silent_ms ELSE ms < s.seen_again END) AS hits
+FROM ({HOST_SILENCES_SQL}) s
+"""
+
+METRIC_OUTLIERS_SQL = _POINTS + """,
+bounds AS (SELECT name, quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3
+           FROM points WHERE value IS NOT NULL GROUP BY name),
+fences AS (SELECT name, round(q1 - 3 * (q3 - q1), 6) AS low, round(q3 + 3 * (q3 - q1), 6) AS high FROM bounds)
+SELECT topic, "partition", "offset", p.name, host, ts_ms AS "timestamp", value, low, high
+FROM points p JOIN fences f ON p.name IS NOT DISTINCT FROM f.name WHERE value < low OR value > high
+"""
+
+HITS_NEAR_METRICS_SQL = _POINTS + """,
+traffic AS (SELECT epoch_ms("timestamp") // 1000 * 1000 AS second_ms, count(*) AS hits
+            FROM (SELECT DISTINCT * FROM hit_log) WHERE value IS NOT NULL GROUP BY ALL),
+timed AS (SELECT *, ts_ms - (ts_ms % 1000 + 1000) % 1000 AS second_ms FROM points WHERE ts_ms IS NOT NULL)
+SELECT topic, "partition", "offset", name, host, t.second_ms, value, coalesce(hits, 0) AS hits
+FROM timed t LEFT JOIN traffic USING (second_ms)
+"""

@@ -51,3 +51,14 @@ SELECT n.id, CASE WHEN o.id IS NULL THEN 'insert' ELSE 'update' END AS change, n
 FROM (SELECT * FROM newest WHERE fresh) n LEFT JOIN (SELECT * FROM newest WHERE NOT fresh) o USING (id)
 WHERE o.id IS NULL OR n."offset" > o."offset"
 """
+
+PRODUCT_HISTORY_SQL = _EVENTS + """,
+stamped AS (SELECT e.*, r."timestamp" AS t FROM events e JOIN rec r USING ("partition", "offset") WHERE id IS NOT NULL),
+states AS (SELECT m.id, m.t, arg_max({'name': name, 'shopId': shopId, 'status': status, 'price': price}, s."offset") AS s
+           FROM (SELECT DISTINCT id, t FROM stamped) m JOIN stamped s ON s.id = m.id AND s.t <= m.t GROUP BY ALL),
+changes AS (SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY t)
+            QUALIFY row_number() OVER w = 1 OR s IS DISTINCT FROM lag(s) OVER w)
+SELECT id, t AS valid_from, lead(t) OVER (PARTITION BY id ORDER BY t) AS valid_to,
+       s.name AS name, s.shopId AS "shopId", s.status AS status, s.price AS price
+FROM changes
+"""

@@ -4,10 +4,13 @@ import pytest
 
 from flashtally.operators.companions import companions
 from flashtally.operators.gaps import sessions, silences
-from flashtally.plans import (activity, activity_sql, hits, hits_sql, metrics, metrics_sql, offers,
-                              offers_sql, products, products_sql)
-from flashtally.streaming import latest_cells
-from tests.oracle import assert_matches
+from flashtally.operators.history import as_of, open_periods, periods
+from flashtally.operators.quantiles import exact_quantiles
+from flashtally.operators.ranges import counted_between
+from flashtally.plans import (activity, activity_sql, cells, cells_sql, hits, hits_sql, metrics, metrics_sql,
+                              offers, offers_sql, outages, products, products_sql)
+from flashtally.streaming import latest_cells, rising, traffic
+from tests.oracle import assert_matches, duck_rows
 
 CASES = [
     (activity.user_sessions, activity_sql.USER_SESSIONS_SQL),
@@ -17,6 +20,14 @@ CASES = [
     (metrics.host_silences, metrics_sql.HOST_SILENCES_SQL),
     (products.product_table_merge, products_sql.PRODUCT_TABLE_MERGE_SQL),
     (offers.title_offers, offers_sql.TITLE_OFFERS_SQL),
+    (offers.price_at_hit, offers_sql.PRICE_AT_HIT_SQL),
+    (products.product_history, products_sql.PRODUCT_HISTORY_SQL),
+    (metrics.metric_outliers, metrics_sql.METRIC_OUTLIERS_SQL),
+    (outages.hits_during_silences, metrics_sql.HITS_DURING_SILENCES_SQL),
+    (activity.region_totals, activity_sql.REGION_TOTALS_SQL),
+    (cells.cell_bulk_load, cells_sql.CELL_BULK_LOAD_SQL),
+    (rising.rising_titles, hits_sql.RISING_TITLES_SQL),
+    (traffic.hits_near_metrics, metrics_sql.HITS_NEAR_METRICS_SQL),
 ]
 
 
@@ -65,3 +76,56 @@ def test_unusable_lines_are_set_aside_and_a_rerun_replaces_its_cells(spark):
     cells, rejects = latest_cells.activity_cells(spark.createDataFrame(rows, "line string"))
     assert [(r.row_key, r.qualifier, r.value) for r in cells.collect()] == [("7", "song", "old")]
     assert rejects.count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd", "sf001"])
+def test_shared_audiences_are_close(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    _, rows = duck_rows(activity_sql.SHARED_USERS_SQL, tables_dir)
+    expected = {(a, b): (either[1], both[1]) for a, b, either, both in rows}
+    got = {(r.province_a, r.province_b): r for r in activity.audience_overlap(spark, tables_dir).collect()}
+    assert got.keys() == expected.keys() and got
+    for pair, (either, both) in expected.items():
+        assert abs(got[pair].users_either - either) <= 0.05 * either
+        assert abs(got[pair].users_both - both) <= 0.05 * either
+
+
+def test_periods_follow_the_greatest_offset_known_at_each_moment(spark):
+    # made-up events: an older state arrives late, a repeat of the same state, a return to an earlier one
+    events = spark.createDataFrame([("a", 1, 5, "x"), ("a", 2, 3, "late"), ("a", 3, 6, "x"), ("a", 4, 7, None),
+                                    ("a", 4, 8, "y"), ("a", 9, 9, "x"), ("b", 1, 1, None)], "k string, t long, o long, s string")
+    got = sorted(map(tuple, periods(events, "k", "t", "o", ["s"]).collect()))
+    assert got == [("a", 1, 4, "x"), ("a", 4, 9, "y"), ("a", 9, None, "x"), ("b", 1, None, None)]
+
+
+def test_open_periods_match_looking_at_every_moment(spark):
+    # made-up spans: members come and go, some at the same moment, with equal and missing values
+    spans = [("g", k % 9, 10 * (k // 9) + k % 4, None if k >= 36 and k % 2 else 10 * (k // 9) + 4 + k % 5, k % 3 > 0,
+              None if k % 7 == 0 else k % 5) for k in range(45)] + [("h", 1, 5, 6, True, 2)]
+    table = spark.createDataFrame(spans, "group string, member long, since long, until long, counts boolean, value long")
+    stretches = open_periods(table)
+    moments = spark.createDataFrame([(g, t) for g in "ghi" for t in range(60)], "group string, t long")
+    for slot in (7, 1000):
+        for r in as_of(moments, stretches, "group", "t", slot, (0, 59)).collect():
+            there = [s for s in spans if s[0] == r.group and s[2] <= r.t and (s[3] is None or r.t < s[3])]
+            best = min(((s[5], s[1]) for s in there if s[4] and s[5] is not None), default=(None, None))
+            assert (r.members or 0, r.counted or 0, r.lowest, r.lowest_member) == (len(there), sum(s[4] for s in there), *best)
+
+
+def test_quantiles_of_skewed_groups_are_exact(spark):
+    # made-up values: a large group with many equal values, a tiny one, a null group
+    values = [("big", float((k * k) % 977 if k % 3 else 5)) for k in range(5000)] + [("one", 3.0), (None, 1.0), (None, 2.0), ("one", None)]
+    table = spark.createDataFrame(values, "name string, v double")
+    got = {r.name: (r.q1, r.q3) for r in exact_quantiles(table, ["name"], "v", {"q1": 0.25, "q3": 0.75}, 50).collect()}
+    for name, quartiles in got.items():
+        ordered = sorted(v for n, v in values if n == name and v is not None)
+        assert quartiles == tuple(ordered[-(-len(ordered) * k // 4) - 1] for k in (1, 3))
+    assert len(got) == 3
+
+
+def test_counts_between_moments(spark):
+    times = [(k * 7) % 100 for k in range(300)] + [-30, 205]
+    ranges = [(0, a, b) for a in (-40, -1, 0, 33, 99) for b in (0, 34, 100, 300) if a <= b]
+    got = counted_between(spark.createDataFrame(ranges, "x int, a long, b long"), "a", "b",
+                          spark.createDataFrame([(t,) for t in times], "t long"), "t", 10, "n").collect()
+    assert sorted(map(tuple, got)) == sorted((x, a, b, sum(a <= t < b for t in times)) for x, a, b in ranges)

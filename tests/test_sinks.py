@@ -110,3 +110,17 @@ def test_document_append_keeps_duplicates(spark, tmp_path):
     append_json_lines(docs, str(tmp_path / "docs"))
     lines = [json.loads(r[0]) for r in spark.read.text(str(tmp_path / "docs")).collect()]
     assert len(lines) == 3 and {"Time": "x"} in lines
+
+
+def test_a_table_is_read_in_ranges_of_its_key(spark):
+    # made-up keys: quotes, trailing blanks, repeats, and a row without a number
+    names = ["a", "a ", "O'Neil", "", "Z", "ž", "日本", *["b"] * 20, *[f"k{k}" for k in range(40)]]
+    rows = [(n, k) for k, n in enumerate(names)] + [("last", None)]
+    url = derby("ranges")
+    jdbc_sink.append(spark.createDataFrame(rows, "name string, n int"), url, "t", column_types="name VARCHAR(64)")
+    for key in ("name", "n"):
+        ranged = jdbc_sink.read_back(spark, url, "t", key=key, parts=5)
+        assert ranged.rdd.getNumPartitions() > 2
+        assert sorted(map(str, map(tuple, ranged.collect()))) == sorted(map(str, rows))
+    jdbc_sink.append(spark.createDataFrame([], "name string"), url, "bare", column_types="name VARCHAR(64)")
+    assert jdbc_sink.read_back(spark, url, "bare", key="name").count() == 0

@@ -12,7 +12,9 @@ from flashtally.sources.topics import hits as hit_rows
 from flashtally.streaming.archive import HitArchive
 from flashtally.streaming.ranking import LiveRanking
 from flashtally.streaming.relay import MetricRelay, parquet_publisher
+from flashtally.streaming.rising import RisingTitles
 from flashtally.streaming.state import BatchTable, blocks
+from flashtally.streaming.traffic import MetricTraffic
 from flashtally.streaming.watermark import start_counts
 
 T0 = dt.datetime(2026, 11, 10, 14, 0, 0)
@@ -204,3 +206,32 @@ def test_ranking_over_many_batches_keeps_few_files(spark, folder):
     assert dict(map(tuple, job.tally(spark).collect())) == last == sent
     for name in ("panes", "tally", "rankings"):
         assert len(os.listdir(f"{folder}/state/{name}")) <= 8
+
+
+def test_alerts_follow_late_hits_and_resume(spark, folder):
+    # made-up hits: "a" rises in the third window until late hits fill the one before
+    second = iter(range(10**6))
+    many = lambda item, start, n: [hit(item, start + k / 10, 0, next(second)) for k in range(n)]
+    portions = [many("a", 0, 2), many("a", 20, 6) + many("b", 12, 2), many("a", 10, 3) + [hit("a", 0, 0, 0)], many("b", 25, 4)]
+    sent = []
+    job = lambda: RisingTitles(f"{folder}/state", lambda df: sent.append(as_set(df)), window_s=10, least=3, times=3, fan=2)
+    run_portions(spark, folder, portions, lambda s: job().start(s, f"{folder}/ckpt"))
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    assert sent == [[], [(at(20), "a", 6, 0)], [], []]
+    assert as_set(job().rising(spark)) == []
+
+
+def test_points_show_the_traffic_of_their_second(spark, folder):
+    # made-up points and hits; both streams stop and go on, and repeat records
+    ms = lambda s: int((T0 + dt.timedelta(seconds=s)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    point = lambda s, o: metric('{"name":"n","timestamp":%d,"fields":{"value":"7"},"tags":{}}' % ms(s), 0, o, s)
+    parts = [([hit("a", 1, 0, 0), hit(None, 1, 0, 1)], [point(1, 0), point(3, 1), metric("{}", 0, 2, 0)]),
+             ([hit("b", 1.9, 0, 2), hit("a", 1, 0, 0), hit("b", 3, 0, 3)], [point(1.5, 3), point(1, 0), point(9, 4)])]
+    for k, (hit_part, point_part) in enumerate(parts):
+        for name, rows in (("h", hit_part), ("m", point_part)):
+            spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{folder}/{name}/portion={k}")
+        streams = [read_envelope_files(spark, f"{folder}/{name}/portion=*", stream=True) for name in "hm"]
+        for query in MetricTraffic(f"{folder}/state").start(*streams, f"{folder}/ckpt"):
+            query.awaitTermination()
+    got = sorted((r.offset, r.second_ms, r.value, r.hits) for r in MetricTraffic(f"{folder}/state").view(spark).collect())
+    assert got == [(0, ms(1), None, 2), (1, ms(3), None, 1), (3, ms(1), None, 2), (4, ms(9), None, 0)]
