@@ -14,6 +14,7 @@ all its words do, so ``with-sidebar`` names no sidebar.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from html import unescape
@@ -22,21 +23,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A comment, an element that holds no markup, a tag, or a declaration. Quotes count only after an equals sign, and what
+#: is never closed ends with the page, so that no part of a page is read twice.
+_VALUES = r"(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+(?:>|\Z)"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)(?=[\s/>]){_VALUES}.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_VALUES})|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _NAME = re.compile(r"[a-z]+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+BREAKS = frozenset(["br", "hr"])
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Blocks whose points go to their parent; other blocks can hold an article themselves.
 PARAGRAPHS = frozenset("p pre li dt dd h1 h2 h3 h4 h5 h6 figcaption tr td th caption summary address".split())
 #: An open element of the key ends where one of the value begins.
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
                "th": {"td", "th", "tr"}, "option": {"option"}}
-OUTSIDE_TAGS = frozenset("nav footer aside form button fieldset dialog menu head".split())
+OUTSIDE_TAGS = frozenset("nav footer aside form button fieldset dialog menu head select svg noscript template".split())
 OUTSIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 #: Words of classes and ids that mark what is not article text.
 OUTSIDE_NAMES = frozenset(
@@ -82,7 +87,10 @@ class Tree:
 
     def __init__(self, html: str):
         self.tags, self.parents, places = ["#page"], [0], [INSIDE]
+        #: Per element the block around it and whether it is part of a link.
+        self.blocks, self.links = [0], [False]
         self.texts: list[tuple[int, str]] = []
+        self._open: Counter[str] = Counter()
         at, end, articles = 0, 0, 0
         for m in _TOKEN.finditer(html):
             if m.start() > end:
@@ -92,20 +100,24 @@ class Tree:
             if not tag:
                 continue
             if closing:
-                node = at
-                while node and self.tags[node] != tag:
-                    node = self.parents[node]
-                if node:
-                    at = self.parents[node]
-            elif tag in EMPTY:
-                self.texts.append((at, " "))
+                if self._open[tag]:
+                    node = at
+                    while self.tags[node] != tag:
+                        node = self.parents[node]
+                    at = self._closed(at, self.parents[node])
+            elif tag in EMPTY or tag == "svg" and m[4].rstrip(">").endswith("/"):
+                if tag in BREAKS:
+                    self.texts.append((at, " "))
             else:
                 if tag not in INLINE:
-                    at = self._closed_for(at, tag)
+                    at = self._closed(at, self._place_for(at, tag))
                 articles += tag in ("article", "main")
                 self.tags.append(tag)
                 self.parents.append(at)
-                places.append(OUTSIDE if places[at] == OUTSIDE else _place(tag, m[4], articles > 0))
+                self.blocks.append(self.blocks[at] if tag in INLINE else len(self.blocks))
+                self.links.append(tag in INLINE and (tag == "a" or self.links[at]))
+                places.append(OUTSIDE if places[at] == OUTSIDE else _place(tag, m[4].removesuffix(">"), articles > 0))
+                self._open[tag] += 1
                 at = len(self.tags) - 1
         if end < len(html):
             self.texts.append((at, html[end:]))
@@ -119,7 +131,7 @@ class Tree:
             holders = seen & {"article", "main"} or UNNAMED_TAGS
             holds = [tag in holders and place != OUTSIDE for tag, place in zip(self.tags, places, strict=True)]
             for node, text in self.texts:
-                if places[node] != OUTSIDE and not self.linked(node):
+                if places[node] != OUTSIDE and not self.links[node]:
                     plain[node] += len(text.strip())
             for node in range(len(places) - 1, 0, -1):
                 plain[self.parents[node]] += plain[node]
@@ -130,24 +142,18 @@ class Tree:
                          or places[node] == NAMED and not (holds[node] and 2 * plain[node] > plain[0]))
         return out
 
-    def block(self, node: int) -> int:
-        while self.tags[node] in INLINE:
-            node = self.parents[node]
+    def _closed(self, at: int, node: int) -> int:
+        """Close the open elements from ``at`` up to ``node``, which stays open."""
+        while at != node:
+            self._open[self.tags[at]] -= 1
+            at = self.parents[at]
         return node
 
-    def linked(self, node: int) -> bool:
-        while self.tags[node] in INLINE:
-            if self.tags[node] == "a":
-                return True
-            node = self.parents[node]
-        return False
-
-    def _closed_for(self, at: int, tag: str) -> int:
+    def _place_for(self, at: int, tag: str) -> int:
         """Where a new block belongs: it ends an open paragraph, and a list item or cell of its own kind."""
-        node = at
-        while node and (self.tags[node] in INLINE or self.tags[node] == "p" or tag in ENDS_BEFORE.get(self.tags[node], ())):
-            node = self.parents[node]
-            at = node if self.tags[node] not in INLINE else at
+        at = self.blocks[at]
+        while at and (self.tags[at] == "p" or tag in ENDS_BEFORE.get(self.tags[at], ())):
+            at = self.blocks[self.parents[at]]
         return at
 
 
@@ -159,7 +165,7 @@ def main_text(html: str) -> str:
     for node, text in tree.texts:
         if tree.out[node] or not (length := len(text.strip())):
             continue
-        linked, node = tree.linked(node), tree.block(node)
+        linked, node = tree.links[node], tree.blocks[node]
         size[node] += length
         links[node] += length * linked
         share = 0 if linked else length / 100 + text.count(",") + text.count("，") + text.count("、")
@@ -173,7 +179,10 @@ def main_text(html: str) -> str:
     score = [p * (1 - k / s) if s else 0.0 for p, k, s in zip(points, links, size, strict=True)]
     best = max(range(n), key=score.__getitem__)
     if not score[best]:
-        return ""
+        # Nothing but links: only a marked article can be meant.
+        best = next((k for k in range(1, n) if tags[k] in ("article", "main") and size[k]), 0)
+        if not best:
+            return ""
     node, marked = best, False
     while node:
         if tags[node] in ("article", "main"):
@@ -187,15 +196,15 @@ def main_text(html: str) -> str:
         if marked:
             break
     kept = {k for k in range(1, n) if parents[k] in around and size[k] and links[k] <= MOST_LINKS * size[k]
-            and (not marked or score[k] >= SIBLING_SHARE * score[best] or tags[k] in PARAGRAPHS and tags[k] != "li")}
+            and (not marked or tags[k] == "article" or score[k] >= SIBLING_SHARE * score[best] or tags[k] in PARAGRAPHS and tags[k] != "li")}
     kept = kept - around | {best}
     inside = [False] * n
     for node in range(n):
         inside[node] = node in kept or node > 0 and inside[parents[node]]
     parts, last = [], -1
     for node, text in tree.texts:
-        block = tree.block(node)
-        if not tree.out[node] and (inside[block] or not marked and block in around and not tree.linked(node)):
+        block = tree.blocks[node]
+        if not tree.out[node] and (inside[block] or not marked and block in around and not tree.links[node]):
             if block != last:
                 parts.append(" ")
             last = block

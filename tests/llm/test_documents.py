@@ -1,6 +1,7 @@
 """Operators on document texts, held against plain versions on small made-up rows."""
 
 import os
+import time
 from itertools import combinations
 
 import numpy as np
@@ -196,6 +197,28 @@ def test_page_text_keeps_short_sections():
         assert main_text(menu + page.format(long, short)) == (long + short).strip()
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<svg-icon name=x></svg-icon><select-box></select-box><article><p>All of it.</p></article>", "All of it."),
+    ("<svg class=a/><svg><title>Arrow</title><text>no</text></svg><p>Text, kept.</p>", "Text, kept."),
+    ("<article><p>{long}</p></article><article><p>Short one.</p></article>", "{long} Short one."),
+    ("<article><a href=/a>Only</a> <a href=/b>links</a></article>", "Only links"),
+    ("<article><p title=Don't>It stays.</p><p>It's here.</p></article>", "It stays. It's here."),
+    ("<article>super<wbr>cali<img src=x>fragi<br>listic<hr>end</article>", "supercalifragi listic end"),
+    ("<article><a title='x > y' href=\"?a>b\">More</a> text, here</article>", "More text, here"),
+    ("<p>Before, the end<a href", "Before, the end"),
+])
+def test_page_text_loses_nothing(page, text):
+    long = " ".join(["long, words"] * 100)
+    assert main_text(page.replace("{long}", long)) == text.replace("{long}", long)
+
+
+@pytest.mark.parametrize("part", ["<font>", '<a "', "<a ", "<font>x", "</b><i>", "<!", "<b><div></div>", "<a b='", "<p <p"])
+def test_page_text_takes_time_in_proportion(part):
+    start = time.process_time()
+    main_text("<font>" * 20_000 + part * 100_000 + "<p>text")
+    assert time.process_time() - start < 8
+
+
 def test_chat_views_of_three_speakers(spark):
     # A made-up conversation.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (1, 1, "ann", "Hi"),
