@@ -13,6 +13,7 @@ from flashtally.functions import text, times
 from flashtally.operators import activity as act
 from flashtally.operators.companions import companions
 from flashtally.operators.gaps import sessions
+from flashtally.operators.influence import influence, steps
 from flashtally.operators.ranking import top_n
 from flashtally.operators.windows import sliding_counts
 from flashtally.session import scratch_dir
@@ -226,3 +227,11 @@ def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "audiences")
     store_audiences(spark, tables_dir, folder)
     return shared_audiences(spark.read.parquet(folder), *SALE_DAY)
+
+
+def title_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles scored by how strongly they lead readers on to others, directly and through further ones."""
+    timed = act.timed_lines(lines(spark, tables_dir)).where(F.size("_f") == act.FIELD_COUNT)
+    views = timed.select("user_id", "ts", act.f(act.TITLE).alias("title")).where("user_id != '' AND title != ''")
+    return influence(views.select(F.col("title").alias("item")), steps(views, "user_id", "ts", "title")).withColumnRenamed(
+        "item", "title")

@@ -141,3 +141,13 @@ SELECT x.province_code AS province_a, y.province_code AS province_b, x.n + y.n -
 FROM sizes x JOIN sizes y ON x.province_code < y.province_code
 LEFT JOIN shared s ON s.a = x.province_code AND s.b = y.province_code
 """
+
+# Titles viewed, and how many users went from one title straight on to another.
+TITLE_STEPS_SQL = _PARTS + f""",
+timed AS (SELECT DISTINCT p[1] AS user_id, p[26] AS title, {_time('p[29]')} AS ts FROM parts
+          WHERE len(p) = 46 AND p[1] <> '' AND p[26] <> ''),
+views AS (SELECT *, (SELECT min(l.ts) FROM timed l WHERE l.user_id = t.user_id AND l.ts > t.ts) AS later
+          FROM timed t WHERE ts IS NOT NULL)
+SELECT a.title, b.title AS onto, count(DISTINCT a.user_id) AS users
+FROM views a LEFT JOIN views b ON b.user_id = a.user_id AND b.ts = a.later AND b.title <> a.title GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flashtally.functions import json as J
 from flashtally.operators import text as words
+from flashtally.operators.search import best_texts
 from flashtally.session import scratch_dir
 from flashtally.sinks.cells import cells_from_pairs
 from flashtally.sinks.documents import append_json_lines
@@ -21,6 +22,7 @@ from flashtally.tables import read_table
 WEB_SOURCE = "web"
 YEAR = 2016
 TOP_WORDS = 100
+SHOWN_ARTICLES = 3
 WORD_FAMILY, WORD_QUALIFIER = "info_sink", "bar_sink"
 
 
@@ -126,3 +128,13 @@ def document_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_to_timestamp(time_text, F.lit("yyyy-MM-dd HH:mm:ss")).alias("time"),
         J.string_list_member("v", "$.tags").alias("tags"),
     )
+
+
+def article_search(spark: SparkSession, tables_dir: str, n: int = SHOWN_ARTICLES) -> DataFrame:
+    """The 3 most relevant articles for the page of each book title."""
+    parsed = parse_documents(read_table(spark, tables_dir, "article_docs"))
+    text = F.concat_ws(" ", J.string_member("v", "$.title"), J.string_member("v", "$.body"))
+    # Written once: the texts are read for their lengths, their words and their scores.
+    texts = delivered(one_per_id(parsed.select("doc_id", text.alias("text"))), "article_texts")
+    titles = read_table(spark, tables_dir, "book_tally").select(F.col("name").alias("query"))
+    return best_texts(texts, titles, n).withColumnRenamed("query", "title")

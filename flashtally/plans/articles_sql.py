@@ -72,3 +72,19 @@ SELECT doc_id,
     AS tags
 FROM docs
 """
+
+ARTICLE_SEARCH_SQL = _DOCS + """,
+texts AS (SELECT doc_id, concat_ws(' ', CASE WHEN json_type(doc, '$.title') = 'VARCHAR' THEN json_extract_string(doc, '$.title') END,
+                                   CASE WHEN json_type(doc, '$.body') = 'VARCHAR' THEN json_extract_string(doc, '$.body') END) AS t
+          FROM docs),
+split AS (SELECT doc_id, list_transform(regexp_extract_all(t, '[\\p{L}\\p{N}]+'), lambda w: lower(w)) AS ws FROM texts),
+totals AS (SELECT count(*) AS every, avg(len(ws)) AS mean FROM split),
+counts AS (SELECT doc_id, l, w, count(*) AS f FROM (SELECT doc_id, len(ws) AS l, unnest(ws) AS w FROM split) GROUP BY ALL),
+asked AS (SELECT DISTINCT name AS title, unnest(list_transform(regexp_extract_all(name, '[\\p{L}\\p{N}]+'), lambda w: lower(w))) AS w
+          FROM book_tally),
+rare AS (SELECT w, ln(1 + (every - count(*) + 0.5) / (count(*) + 0.5)) AS r FROM counts, totals GROUP BY w, every),
+scores AS (SELECT title, doc_id, round(sum(r * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean))), 6) AS score
+           FROM asked JOIN counts USING (w) JOIN rare USING (w), totals GROUP BY ALL)
+SELECT title, (row_number() OVER (PARTITION BY title ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores QUALIFY rank <= 3
+"""

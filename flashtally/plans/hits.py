@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flashtally.functions import times
-from flashtally.operators.keyed import (last_window_counts, running_max_before, update_only,
-                                        upsert)
+from flashtally.operators.keyed import last_window_counts, running_max_before
 from flashtally.operators.ranking import leaderboard, top_n
 from flashtally.operators.windows import sliding_counts, sliding_top_n, tumbling_counts
+from flashtally.session import scratch_dir
 from flashtally.sinks.folder import delivered
 from flashtally.sources import topics
+from flashtally.streaming.state import BatchTable
 from flashtally.tables import read_table
 
 # The live board: 600 s windows sliding by 5 s, top 3 (the ranking as coded).
@@ -127,16 +128,37 @@ def book_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "book_tally").select("name", "count")
 
 
+def tally_table(folder: str) -> BatchTable:
+    """A stored tally: per title the count that the last batch wrote."""
+    return BatchTable(folder, "name string, count long, batch long", lambda rows: rows.groupBy("name").agg(
+        F.max_by("count", "batch").alias("count"), F.max("batch").alias("batch")))
+
+
+def write_counts(table: BatchTable, counts: DataFrame, batch_id: int, insert: bool) -> None:
+    """Overwrite the counts of titles in the table; with ``insert`` new titles come in too.
+
+    Writing the same batch again replaces it, and the same counts in a later batch change nothing.
+    """
+    if not insert:
+        counts = counts.join(table.read(counts.sparkSession, batch_id).select("name"), "name", "left_semi")
+    table.write(counts.select("name", "count", F.lit(batch_id).cast("long").alias("batch")), batch_id)
+
+
+def _written_tally(spark: SparkSession, tables_dir: str, insert: bool) -> DataFrame:
+    table = tally_table(scratch_dir(spark, "book_tally"))
+    write_counts(table, book_tally(spark, tables_dir), 0, insert=True)
+    write_counts(table, latest_counts(spark, tables_dir).withColumnRenamed("item", "name"), 1, insert)
+    return table.read(spark, 2).select("name", "count")
+
+
 def book_tally_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, updating only."""
-    counts = latest_counts(spark, tables_dir).withColumnRenamed("item", "name")
-    return delivered(update_only(book_tally(spark, tables_dir), counts, "name", "count"), "book_tally")
+    return _written_tally(spark, tables_dir, insert=False)
 
 
 def book_tally_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored tally after every window count is written, inserting new titles."""
-    counts = latest_counts(spark, tables_dir).withColumnRenamed("item", "name")
-    return delivered(upsert(book_tally(spark, tables_dir), counts, "name", "count"), "book_tally")
+    return _written_tally(spark, tables_dir, insert=True)
 
 
 def kv_set(spark: SparkSession, tables_dir: str) -> DataFrame:

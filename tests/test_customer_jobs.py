@@ -1,5 +1,6 @@
 """Jobs on visits, recommendations, silences, offers and merged tables."""
 
+import numpy as np
 import pytest
 
 from flashtally.operators.companions import companions
@@ -7,7 +8,7 @@ from flashtally.operators.gaps import sessions, silences
 from flashtally.operators.history import as_of, open_periods, periods
 from flashtally.operators.quantiles import exact_quantiles
 from flashtally.operators.ranges import counted_between
-from flashtally.plans import (activity, activity_sql, cells, cells_sql, hits, hits_sql, metrics, metrics_sql,
+from flashtally.plans import (activity, activity_sql, articles, articles_sql, cells, cells_sql, hits, hits_sql, metrics, metrics_sql,
                               offers, offers_sql, outages, products, products_sql)
 from flashtally.streaming import latest_cells, rising, traffic
 from tests.oracle import assert_matches, duck_rows
@@ -26,6 +27,7 @@ CASES = [
     (outages.hits_during_silences, metrics_sql.HITS_DURING_SILENCES_SQL),
     (activity.region_totals, activity_sql.REGION_TOTALS_SQL),
     (cells.cell_bulk_load, cells_sql.CELL_BULK_LOAD_SQL),
+    (articles.article_search, articles_sql.ARTICLE_SEARCH_SQL),
     (rising.rising_titles, hits_sql.RISING_TITLES_SQL),
     (traffic.hits_near_metrics, metrics_sql.HITS_NEAR_METRICS_SQL),
 ]
@@ -129,3 +131,39 @@ def test_counts_between_moments(spark):
     got = counted_between(spark.createDataFrame(ranges, "x int, a long, b long"), "a", "b",
                           spark.createDataFrame([(t,) for t in times], "t long"), "t", 10, "n").collect()
     assert sorted(map(tuple, got)) == sorted((x, a, b, sum(a <= t < b for t in times)) for x, a, b in ranges)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_influence_solves_the_equations(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    _, rows = duck_rows(activity_sql.TITLE_STEPS_SQL, tables_dir)
+    titles = sorted({a for a, _, _ in rows})
+    place = {title: k for k, title in enumerate(titles)}
+    links = np.zeros((len(titles), len(titles)))
+    for a, b, users in rows:
+        if b is not None:
+            links[place[a], place[b]] = users[1]
+    into = links.sum(0)
+    passed = np.where(into > 0, links / np.maximum(into, 1), 1 / len(titles))
+    exact = np.linalg.solve(np.eye(len(titles)) - 0.85 * passed, np.full(len(titles), 0.15 / len(titles)))
+    got = {r.title: r for r in activity.title_influence(spark, tables_dir).collect()}
+    assert sorted(got) == titles
+    assert [got[t].leads_to for t in titles] == (links > 0).sum(1).tolist()
+    assert np.allclose([got[t].score for t in titles], exact, rtol=5e-4, atol=0)
+
+
+def test_tables_take_the_same_batch_twice(spark, odd, tmp_path):
+    events = products.product_events(spark, odd).where("id IS NOT NULL")
+    table = products.product_table(str(tmp_path / "products"))
+    whole = products.merge_latest(None, events)
+    for batch, rows in enumerate([events.where("offset % 2 = 0"), events.where("offset % 2 = 1"), events]):
+        for _ in range(2):
+            table.write(products.merge_latest(None, rows), batch)
+    assert table.read(spark, 3).exceptAll(whole).isEmpty() and table.read(spark, 3).count() == whole.count()
+    for insert, expected in ((False, {"a": 5, "b": 2}), (True, {"a": 5, "b": 2, "c": 7})):
+        tally = hits.tally_table(str(tmp_path / f"tally{insert}"))
+        counts = lambda *rows: spark.createDataFrame(rows, "name string, count long")
+        hits.write_counts(tally, counts(("a", 1), ("b", 2)), 0, insert=True)
+        for batch in (1, 1, 2):
+            hits.write_counts(tally, counts(("a", 5), ("c", 7)), batch, insert)
+            assert {r.name: r["count"] for r in tally.read(spark, batch + 1).collect()} == expected
