@@ -68,13 +68,11 @@ class Words:
 
     def trim(self) -> None:
         """Take ASCII punctuation off both ends of every word that has anything else."""
-        for _ in range(LONG_WORD):
-            longer = self.ends - self.starts > 1
-            first = longer & _PUNCTUATION[self.data[self.starts]]
-            last = longer & ~first & _PUNCTUATION[self.data[self.ends - 1]]
-            if not (first.any() or last.any()):
-                break
-            self.starts, self.ends = self.starts + first, self.ends - last
+        plain = np.flatnonzero(~_PUNCTUATION[self.data])
+        first, last = np.searchsorted(plain, self.starts), np.searchsorted(plain, self.ends) - 1
+        # Of a word that is all punctuation its last character stays.
+        self.starts = np.minimum(plain[first], self.ends - 1)
+        self.ends = np.maximum(plain[last] + 1, self.starts + 1)
 
     def beginnings(self, size: int) -> np.ndarray:
         """The first ``size`` bytes (8 at most) of every word as a number; 0 for shorter words."""

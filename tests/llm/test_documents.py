@@ -55,6 +55,13 @@ def test_words_match_splitting():
     assert len(set(hashes.tolist())) == len({w for t in got for w in t})
 
 
+def test_trimming_takes_all_punctuation():
+    texts = [b"!" * 100 + b"word" + b"?" * 300, b"(a-b) -- 'x' \xc3\xa9.", b"...", b"", b"!a"]
+    words = Words(texts)
+    words.trim()
+    assert [words.word(k) for k in range(len(words))] == [b"word", b"a-b", b"-", b"x", "é".encode(), b".", b"a"]
+
+
 def test_components_of_chains_stars_and_repeats(spark):
     edges = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (5, 4), (None, 3), (200, 150)]
     got = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
@@ -166,6 +173,14 @@ def test_mix_reaches_targets(spark, docs):
     # Documents are taken whole, so a source can stop short of its target by a few words.
     assert max(abs(r.taken - r.target) / r.target for r in per) <= 0.005
     assert all(r.target <= 2 * r["size"] + 1e-6 and r.most <= 2 for r in per)
+    # Rates are tilted by size: their logarithm grows with it, alike within a source, up to 2 copies.
+    slopes = {}
+    for r in mix.collect():
+        if r.rate < 2:
+            slopes.setdefault(r.source, []).append(np.log(r.rate) / r.size)
+    assert all(np.allclose(v, v[0]) for v in slopes.values()) and any(abs(v[0]) > 1e-3 for v in slopes.values())
+    exact = mix.groupBy("source").agg(F.sum(F.col("rate") * F.col("size")) / F.first("target")).collect()
+    assert np.allclose([r[1] for r in exact], 1, atol=1e-5)
     assert source_mix.mixed(docs).count() == docs.count()
     assert source_mix.repeated(mix).count() == mix.agg(F.sum("copies")).first()[0]
 
