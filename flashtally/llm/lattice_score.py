@@ -1,10 +1,10 @@
 """Language-model scores from a lattice of subwords.
 
-Every way to cut a word into pieces of an existing vocabulary counts: a forward
-recursion in log space sums the probabilities of all segmentations. The pieces
-start with the probabilities that their ranks imply and are then re-estimated
-from the distinct words of the training documents, weighted by their counts
-(forward-backward, a few rounds). A word seen in training is an edge of the
+Every way to cut a word, with the space before it, into pieces of an existing
+vocabulary counts: a forward recursion in log space sums the probabilities of
+all segmentations. The pieces start with the probabilities that their ranks
+imply and are then re-estimated from the distinct words of the training
+documents, weighted by their counts (forward-backward, a few rounds). A word seen in training is an edge of the
 lattice as a whole too, with the share of training tokens that it has; the
 smaller the vocabulary seen so far, the more weight whole words get.
 
@@ -15,8 +15,11 @@ most frequent words are looked up in tasks and all others are joined.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,94 +30,139 @@ from flashtally.llm.byte_pairs import read_ranks
 from flashtally.llm.storage import stored
 from flashtally.llm.words import Words, as_bytes, mixed, slices
 
-#: Longest piece used, in bytes.
-PIECE_BYTES = 8
 ROUNDS = 2
 #: Words that every task looks up by itself, 24 bytes each; the rest are joined.
 FREQUENT = 1 << 18
-#: Words in one pass of the recursion.
-CHUNK_WORDS = 1 << 15
-_SLOTS = 1 << 18
+#: Bytes of words whose pieces are looked up at once.
+WINDOW = 1 << 18
+#: Edges a layer that arrays are worth their overhead for.
+FEW = 32
+_SHIFT = 46
+_IN_WORD = re.compile(rb" ?[^ \t\n\x0b\x0c\r]*")
+
+
+def _keys(eights: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` bytes at each position; ``eights`` has the 8 bytes from every position on."""
+    keys = mixed(np.full(len(at), size, dtype=np.uint64))
+    for k in range(0, size, 8):
+        keys = mixed(keys ^ (eights[at + k] & np.uint64((1 << 8 * min(size - k, 8)) - 1)))
+    return keys
+
+
+def _eights(data: bytes) -> np.ndarray:
+    return np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
 
 
 class Pieces:
-    """Log probabilities of pieces, found by their bytes; the last one ends a word."""
+    """Log probabilities of pieces, found by their bytes; the last one ends a word.
+
+    Words are read with the space before them, so pieces that begin with a space
+    can start a word. Pieces with other white space are in no word.
+    """
 
     def __init__(self, tokens: list[bytes]):
-        kept = [(rank, t) for rank, t in enumerate(tokens) if 1 <= len(t) <= PIECE_BYTES]
-        self.keys = np.zeros(_SLOTS + 64, dtype=np.uint64)
-        self.ids = np.full(_SLOTS + 64, len(kept), dtype=np.int64)
-        self.probes = 1
-        for k, (_, token) in enumerate(kept):
-            key = self.key(np.array([int.from_bytes(token, "little")], dtype=np.uint64), len(token))[0]
-            at = int(key >> np.uint64(46))
-            first = at
-            while self.keys[at]:
-                at += 1
-            self.keys[at], self.ids[at], self.probes = key, k, max(self.probes, at - first + 1)
+        kept = [(rank, token) for rank, token in enumerate(tokens) if token and _IN_WORD.fullmatch(token)]
+        self.tokens = [token for _, token in kept]
+        sizes = np.array([len(token) for token in self.tokens])
+        starts = np.cumsum(sizes) - sizes
+        eights = _eights(b"".join(self.tokens) + bytes(8))
+        keys = np.empty(len(kept), dtype=np.uint64)
+        self.sizes = np.unique(sizes).tolist()
+        for size in self.sizes:
+            keys[sizes == size] = _keys(eights, starts[sizes == size], size)
+        self.ids = keys.argsort()
+        self.keys = keys[self.ids]
+        # Most positions begin no piece; these tables rule them out by the first bits of their hash.
+        self.some, self.longer = np.zeros((2, 1 << 64 - _SHIFT), dtype=bool)
+        self.some[keys >> np.uint64(_SHIFT)] = True
+        self.longer[_keys(eights, starts[sizes > 8], 8) >> np.uint64(_SHIFT)] = True
         share = 1 / (np.array([rank for rank, _ in kept]) + 1.0)
         self.scores = np.log(np.concatenate([share / share.sum() * 0.8, [0.2]]))
 
-    @staticmethod
-    def key(packed: np.ndarray, size: int) -> np.ndarray:
-        return mixed(packed ^ np.uint64(size << 60))
+    def edges(self, eights: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, end and number of every piece that begins at positions ``first`` to ``last``."""
+        at, found, short = np.arange(first, last), [], True
+        for size in self.sizes:
+            if short and size > 8:
+                at, short = at[self.longer[_keys(eights, at, 8) >> np.uint64(_SHIFT)]], False
+            keys = _keys(eights, at, size)
+            rows = np.flatnonzero(self.some[keys >> np.uint64(_SHIFT)])
+            place = np.minimum(np.searchsorted(self.keys, keys[rows]), len(self.keys) - 1)
+            hit = self.keys[place] == keys[rows]
+            begin = at[rows[hit]]
+            found.append((begin, begin + size, self.ids[place[hit]]))
+        begin, end, ids = (np.concatenate(part) for part in zip(*found, strict=True))
+        return begin, end, ids
+
+
+def _add_one_by_one(reached: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray) -> None:
+    """The sums of :func:`_add_paths` for sorted edges, in plain floats: faster where few edges share a layer."""
+    first = int(min(source.min(), target.min()))
+    last = int(max(source.max(), target.max())) + 1
+    values = reached[first:last].tolist()
+    for a, b, w in zip((source - first).tolist(), (target - first).tolist(), weight.tolist(), strict=True):
+        high, low = values[a] + w, values[b]
+        if high < low:
+            high, low = low, high
+        if low > -math.inf:
+            high += math.log1p(math.exp(low - high))
+        values[b] = high
+    reached[first:last] = values
 
-    def find(self, packed: np.ndarray, size: int) -> np.ndarray:
-        """Piece numbers; the number of pieces where there is none."""
-        keys = self.key(packed, size)
-        at = (keys >> np.uint64(46)).astype(np.int64)
-        found = np.full(len(keys), len(self.scores) - 1)
-        for k in range(self.probes):
-            hit = self.keys[at + k] == keys
-            found[hit] = self.ids[at[hit] + k]
-        return found
+
+def _add_paths(reached: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray, layer: np.ndarray) -> None:
+    """Sum up, in log space, what reaches every target over its edges.
+
+    ``layer`` belongs to the targets: sources lie in lower layers, which are complete before they are used.
+    """
+    order = np.lexsort((target, layer))
+    source, target, weight, layer = source[order], target[order], weight[order], layer[order]
+    if len(layer) and len(layer) < FEW * np.count_nonzero(np.diff(layer)):
+        _add_one_by_one(reached, source, target, weight)
+        return
+    new = np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])[:len(target)])
+    nodes, layer, new = target[new], layer[new], np.append(new, len(target))
+    bounds = [*np.flatnonzero(np.concatenate([[True], layer[1:] != layer[:-1]])[:len(layer)]).tolist(), len(nodes)]
+    for a, b in pairwise(bounds):
+        to, lo, hi = nodes[a:b], new[a], new[b]
+        sums = np.logaddexp.reduceat(reached[source[lo:hi]] + weight[lo:hi], new[a:b] - lo)
+        reached[to] = np.logaddexp(reached[to], sums)
 
 
 def lattice(words: list[bytes], pieces: Pieces, counts: np.ndarray | None = None):
     """Log probability of each word over all segmentations.
 
     With ``counts`` also the expected uses of every piece, by the backward
-    recursion. Longer words come first, so that those still running at a
-    position are always the first rows.
+    recursion. Pieces are looked up at all positions at once and summed up over
+    one position of all words after the other. A word of any length is worked
+    on in windows, so that only its sums are held as a whole.
     """
-    order = sorted(range(len(words)), key=lambda k: -len(words[k]))
-    sizes = np.array([len(words[k]) for k in order])
-    data = np.frombuffer(b"".join(words[k] for k in order) + bytes(8), dtype=np.uint8)
-    eights = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+    data = b"".join(b" " + word + b"\n" for word in words)
+    n, eights = len(data), _eights(data + b"\n" * (pieces.sizes[-1] + 8))
+    sizes = np.array([len(word) + 2 for word in words])
     starts = np.cumsum(sizes) - sizes
-    running = np.searchsorted(-sizes, -np.arange(sizes[0] + 1), side="right")
-    forward = [np.full(n, -np.inf) for n in running]
-    forward[0][:] = 0.0
-    edges = []
-    none = len(pieces.scores) - 1
-    for at in range(sizes[0]):
-        for size in range(1, min(PIECE_BYTES, sizes[0] - at) + 1):
-            n = running[at + size]
-            ids = pieces.find(eights[starts[:n] + at] & np.uint64((1 << 8 * size) - 1), size)
-            rows = np.flatnonzero(ids != none)
-            ids = ids[rows]
-            if len(rows):
-                to = forward[at + size]
-                to[rows] = np.logaddexp(to[rows], forward[at][rows] + pieces.scores[ids])
-                if counts is not None:
-                    edges.append((at, at + size, rows, ids))
-    total = np.empty(len(words))
-    for size in np.unique(sizes):
-        total[sizes == size] = forward[size][sizes[:running[size]] == size]
-    scores = np.empty(len(words))
-    scores[order] = total + pieces.scores[-1]
+    ends = starts + sizes - 1
+    depth = np.arange(n) - np.repeat(starts, sizes)
+    windows = [(a, min(a + WINDOW, n)) for a in range(0, n, WINDOW)]
+    forward = np.full(n, -np.inf)
+    forward[starts] = 0.0
+    for window in windows:
+        begin, end, ids = pieces.edges(eights, *window)
+        _add_paths(forward, begin, end, pieces.scores[ids], depth[end])
+    total = forward[ends]
     if counts is None:
-        return scores, None
-    counts, uses = counts[order], np.zeros(len(pieces.scores))
+        return total + pieces.scores[-1], None
+    uses = np.zeros(len(pieces.scores))
     uses[-1] = counts.sum()
-    backward = [np.where(sizes[:n] == at, 0.0, -np.inf) for at, n in enumerate(running)]
-    for begin, end, rows, ids in reversed(edges):
-        rest = backward[end][rows] + pieces.scores[ids]
-        backward[begin][rows] = np.logaddexp(backward[begin][rows], rest)
-    for begin, end, rows, ids in edges:
-        share = np.exp(forward[begin][rows] + pieces.scores[ids] + backward[end][rows] - total[rows])
-        uses += np.bincount(ids, share * counts[rows], minlength=len(uses))
-    return scores, uses
+    backward = np.full(n, -np.inf)
+    backward[ends] = 0.0
+    for window in reversed(windows):
+        begin, end, ids = pieces.edges(eights, *window)
+        _add_paths(backward, end, begin, pieces.scores[ids], -depth[begin])
+        word = np.searchsorted(starts, begin, side="right") - 1
+        share = np.exp(forward[begin] + pieces.scores[ids] + backward[end] - total[word])
+        uses += np.bincount(ids, share * counts[word], minlength=len(uses))
+    return total + pieces.scores[-1], uses
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,24 +178,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(seen.astype(np.int64)), pa.array(n)], names=["key", "word", "seen", "n"])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, CHUNK_WORDS):
-            yield batch.slice(at, CHUNK_WORDS)
-
-
 def _uses(batches: Iterator[pa.RecordBatch], pieces) -> Iterator[pa.RecordBatch]:
     total = np.zeros(len(pieces.value.scores))
-    for part in _chunks(batches):
-        total += lattice(part.column(0).to_pylist(), pieces.value, part.column(1).to_numpy().astype(float))[1]
+    for batch in batches:
+        words, counts = batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(float)
+        for a, b in slices(words, WINDOW):
+            total += lattice(words[a:b], pieces.value, counts[a:b])[1]
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["piece", "uses"])
 
 
 def _word_scores(batches: Iterator[pa.RecordBatch], pieces) -> Iterator[pa.RecordBatch]:
-    for part in _chunks(batches):
-        scores = lattice(part.column(1).to_pylist(), pieces.value)[0] / np.log(10)
-        yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), part.column(3), pa.array(scores)],
-                                         names=["key", "seen", "n", "lattice"])
+    for batch in batches:
+        words = batch.column(1).to_pylist()
+        for a, b in slices(words, WINDOW):
+            scores = lattice(words[a:b], pieces.value)[0] / np.log(10)
+            yield pa.RecordBatch.from_arrays([*(batch.column(k)[a:b] for k in (0, 2, 3)), pa.array(scores)],
+                                             names=["key", "seen", "n", "lattice"])
 
 
 _PARTS = "row long, doc_id long, training boolean, n_tokens long, n_known long, base double, score double, " \

@@ -99,21 +99,35 @@ def test_encoding_matches_tiktoken_and_decodes(docs):
 def test_lattice_matches_all_segmentations(docs):
     tokens = byte_pairs.read_ranks(ranks_file())
     pieces = lattice_score.Pieces(tokens)
-    number = {t: k for k, t in enumerate(t for t in tokens if len(t) <= lattice_score.PIECE_BYTES)}
+    number = {t: k for k, t in enumerate(pieces.tokens)}
+    assert {b" lattice"[:4], b" information"} <= set(number) and len(number) > 0.98 * len(tokens)
 
     def every(word):
         return 1.0 if not word else sum(np.exp(pieces.scores[number[word[:k]]]) * every(word[k:])
                                         for k in range(1, len(word) + 1) if word[:k] in number)
 
-    words = [b"lattice", b"a", "été".encode(), b"unseen!"]
-    scores, uses = lattice_score.lattice(words, pieces, np.ones(4))
-    assert np.allclose(scores, [np.log(every(w)) + pieces.scores[-1] for w in words])
-    assert uses[-1] == 4 and uses[:-1].sum() >= 4
+    words = [b"lattice", b"a", "été".encode(), b"unseen!", b"information", b"lattice"]
+    scores, uses = lattice_score.lattice(words, pieces, np.ones(6))
+    assert np.allclose(scores, [np.log(every(b" " + w)) + pieces.scores[-1] for w in words])
+    # Each byte and each space before a word is in exactly one piece of every segmentation.
+    assert uses[-1] == 6 and np.isclose(sum(n * len(t) for n, t in zip(uses, pieces.tokens, strict=False)),
+                                        sum(len(w) + 1 for w in words))
     rows = lattice_score.lattice_scores(docs.withColumn("known", F.col("doc_id") % 2 == 0), ranks_file(), "known").collect()
     assert len(rows) == docs.count() and all(r.score < 0 and r.base_score < 0 for r in rows)
     assert {r.n_tokens for r in rows if r.doc_id in (15, 16, 17)} == {1}
 
 
+def test_long_words_take_time_in_proportion(monkeypatch):
+    pieces = lattice_score.Pieces(byte_pairs.read_ranks(ranks_file()))
+    words = [b"base64/+" * 25_000, b"short", b"-" * 3000]
+    begun = time.monotonic()
+    scores, uses = lattice_score.lattice(words, pieces, np.ones(3))
+    assert time.monotonic() - begun < 60 and np.isfinite(scores).all()
+    monkeypatch.setattr(lattice_score, "WINDOW", 1000)
+    again, same = lattice_score.lattice(words, pieces, np.ones(3))
+    assert np.allclose(scores, again) and np.allclose(uses, same)
+
+
 def test_token_counts_match_plain_dynamic_programming(docs):
     with open(pieces_file(), "rb") as file:
         scores, byte = token_counts.unigram_scores(file.read())
