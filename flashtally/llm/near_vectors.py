@@ -11,6 +11,7 @@ written out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,10 +26,10 @@ from flashtally.llm.storage import stored
 from flashtally.llm.words import mixed
 
 COSINE = 0.95
-#: With these values a pair of cosine 0.95 is missed with probability 7e-4, one of 0.97 with 3e-5,
-#: and one of 0 shares a bucket in a table with probability 7e-4. More projections per table keep
-#: buckets small on larger inputs; they then need more tables.
-TABLES, PROJECTIONS, STEP = 24, 10, 2.0
+#: Width of a step; about this one needs the fewest tables.
+STEP = 2.0
+#: Probability that a pair of exactly the wanted cosine shares no bucket; nearer pairs are missed far less often.
+MISSED = 7e-4
 BLOCK_ROWS = 1024
 
 _HASHED = "vector_key long, copies long, embedding array<double>, buckets array<int>"
@@ -57,6 +58,22 @@ def scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def table_plan(n: int, cosine: float = COSINE, missed: float = MISSED, step: float = STEP) -> tuple[int, int]:
+    """Tables, and projections in each, for ``n`` different vectors.
+
+    There are so many projections that a vector shares each bucket with about one
+    unrelated (orthogonal) vector at most, however many there are, and so many
+    tables that no more than ``missed`` of the wanted pairs never meet.
+    """
+    def together(cosine: float) -> float:
+        """Probability that a projection puts two vectors into the same step."""
+        ratio = step / math.sqrt(max(2 - 2 * cosine, 1e-12))
+        return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * -math.expm1(-ratio * ratio / 2)
+
+    projections = max(1, math.ceil(math.log(max(n, 1)) / -math.log(together(0.0))))
+    return math.ceil(math.log(missed) / math.log1p(-together(cosine) ** projections)), projections
+
+
 def _hash(batches: Iterator[pa.RecordBatch], tables: int, projections: int, step: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buckets = np.zeros((batch.num_rows, tables), dtype=np.int32)
@@ -108,10 +125,10 @@ def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
 
 
 def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_id",
-                 vector_col: str = "embedding", tables: int = TABLES, projections: int = PROJECTIONS,
-                 step: float = STEP) -> DataFrame:
+                 vector_col: str = "embedding", missed: float = MISSED) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine`` and group what is linked.
 
+    A pair of exactly that cosine is overlooked with probability ``missed``.
     Returns one row per distinct pair of id and vector: ``vec_id``, ``n_links``
     (other vectors linked directly, copies included), ``component_id`` (smallest
     id in its group) and ``kept`` (it is that id). Vectors that are null, empty,
@@ -127,7 +144,8 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     copies = stored(copies, "vector_copies")
     distinct = (rows.where("vector_key is not null").select("vector_key", "embedding")
                 .dropDuplicates(["vector_key"]).join(copies, "vector_key").select("vector_key", "copies", "embedding"))
-    hashed = stored(distinct.mapInArrow(partial(_hash, tables=tables, projections=projections, step=step), _HASHED),
+    tables, projections = table_plan(copies.count(), cosine, missed)
+    hashed = stored(distinct.mapInArrow(partial(_hash, tables=tables, projections=projections, step=STEP), _HASHED),
                     "hashed_vectors")
 
     placed = hashed.select("vector_key", F.posexplode("buckets").alias("place", "bucket"))

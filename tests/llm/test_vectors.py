@@ -1,8 +1,10 @@
 """Operators on embeddings, held against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from flashtally.llm import near_vectors as near
 from flashtally.llm.near_vectors import near_vectors
 from flashtally.llm.vector_search import vector_search
 
@@ -25,14 +27,29 @@ def test_links_match_all_pairs(spark, rows):
     got = {r.vec_id: r for r in near_vectors(spark.createDataFrame([*rows, rows[3]], SCHEMA)).collect()}
     good = np.array([v for _, v, _ in rows[:400]])
     unit = good / np.linalg.norm(good, axis=1, keepdims=True)
-    near = unit @ unit.T >= 0.95
-    np.fill_diagonal(near, False)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
     assert len(got) == len(rows)
-    assert [got[k].n_links for k in range(400)] == near.sum(1).tolist()
+    assert [got[k].n_links for k in range(400)] == linked.sum(1).tolist()
     assert all(got[k].component_id == k and got[k].kept and got[k].n_links == 0 for k in range(400, len(rows)))
     assert {got[k].component_id for k in range(100, 140)} == {100}
 
 
+def test_compared_pairs_grow_little_faster_than_rows():
+    rng, met = np.random.default_rng(4), []
+    for n in (1000, 4000):
+        tables, projections = near.table_plan(n)
+        vectors = pa.array(rng.standard_normal((n, 32)).tolist())
+        batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([1] * n), vectors], names=["vector_key", "copies", "v"])
+        hashed, = near._hash(iter([batch]), tables, projections, near.STEP)
+        buckets = np.stack(hashed.column(3).to_numpy(zero_copy_only=False))
+        sizes = [np.unique(table, return_counts=True)[1] for table in buckets.T]
+        met.append(sum((k * (k - 1)).sum() for k in sizes) / n)
+    assert met[1] < 1.6 * met[0]
+    plans = [near.table_plan(10**k) for k in range(10)]
+    assert plans == sorted(plans) and plans[9][0] < 400
+
+
 def test_search_finds_nearest(spark, rows):
     table = spark.createDataFrame(rows, SCHEMA)
     got = vector_search(table, table.where("vec_id % 20 = 0")).collect()
