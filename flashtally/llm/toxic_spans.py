@@ -11,7 +11,8 @@ Fitting takes documents with a toxic mark:
    others are joined.
 2. Cue tokens of toxic documents are labelled toxic, all other tokens clean. A
    two-state random field is fitted to such label sequences of whole documents,
-   taken from a bounded sample.
+   taken from a bounded sample of toxic and one of clean documents, each weighted
+   by the documents that it stands for.
 
 Scoring runs the forward and backward recursions over whole documents. Between
 cues all tokens look alike, so their transition matrix is raised to a power
@@ -44,7 +45,7 @@ LEAST_RATIO, LEAST_EVIDENCE = 18.0, 4.0
 FREQUENT = 1 << 18
 #: Size of the bit tables that tell tasks which descriptions can matter.
 FILTER_BITS = 1 << 26
-#: Documents that the random field is fitted to, at most.
+#: Documents that the random field is fitted to, at most: half of them toxic, half clean.
 SAMPLE_DOCS = 4000
 THRESHOLD = 0.3
 
@@ -222,12 +223,18 @@ class Chains:
         return total, toxic[self.doc, self.place]
 
 
-def fit_weights(chains: Chains, toxic: np.ndarray) -> np.ndarray:
-    """Maximise the penalised likelihood of the token labels by Newton's method; it has a single maximum."""
+def fit_weights(chains: Chains, toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+    """Maximise the penalised likelihood of the token labels by Newton's method; it has a single maximum.
+
+    ``stands_for`` is the number of documents that each one of the sample
+    represents. The penalty is held against the toxic ones among them, so that it
+    doesn't outweigh them where they are rare.
+    """
     labels = np.where(chains.evidence > 0, toxic[:, None], 0.0)
+    shares = stands_for / (stands_for @ toxic)
 
     def loss(w):
-        return (chains.run(w, marginals=False)[0] - chains.run(w, labels, marginals=False)[0]).mean() + 1e-4 * (w * w).sum()
+        return shares @ (chains.run(w, marginals=False)[0] - chains.run(w, labels, marginals=False)[0]) + 1e-3 * (w * w).sum()
 
     weights, steps = np.array([-6.0, 3.0, 0.5, -1.0, 0.0, 0.0]), np.eye(6) * 1e-3
     here = loss(weights)
@@ -254,10 +261,11 @@ def fit(marked: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sam
         frequent: int = FREQUENT) -> Model:
     """Fit cues and weights to documents marked 1 (toxic) or 0; rows with another mark are ignored.
 
-    Exact copies count once. Without toxic documents or cues the model finds nothing.
+    Exact copies count once, as toxic if any copy is marked so. Without toxic documents or cues the model finds nothing.
     """
     marked = marked.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    marked = stored(marked.withColumn("_key", F.xxhash64("text")).dropDuplicates(["_key"]), "marked_documents")
+    marked = stored(marked.groupBy(F.xxhash64("text").alias("_key")).agg(
+        F.first("text").alias("text"), F.max("toxic").alias("toxic")), "marked_documents")
     sizes = {r.toxic: r["count"] for r in marked.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     nothing = Model(np.zeros(0, dtype=np.int64), np.zeros(0), np.zeros(6))
@@ -291,7 +299,8 @@ def fit(marked: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sam
         return nothing
     model = Model(top.cue.to_numpy(), top.evidence.to_numpy(), np.zeros(6),
                   cues.select("cue", "evidence") if cues.count() > len(top) else None)
-    sample = marked.orderBy("_key").select("text", "toxic").limit(sample_docs)
+    draw = lambda mark: marked.where(F.col("toxic") == mark).orderBy("_key").select("text", "toxic").limit(sample_docs // 2)
+    sample = draw(1).union(draw(0))
     if model.table is not None:
         sample = _with_other_cues(sample, model, "text")
     parts = sample.mapInArrow(partial(_events, model=replace(model, table=None)),
@@ -300,7 +309,9 @@ def fit(marked: DataFrame, text_col: str = "text", toxic_col: str = "toxic", sam
     bounds = np.concatenate([[0], np.cumsum([r.n for r in rows])]).astype(np.int64)
     at = np.array([first + k for first, r in zip(bounds, rows, strict=False) for k in r["at"]], dtype=np.int64)
     chains = Chains(bounds, at, np.array([e for r in rows for e in r.evidence]))
-    model.weights = fit_weights(chains, np.array([r.toxic for r in rows], dtype=float))
+    toxic = np.array([r.toxic for r in rows])
+    drawn = np.bincount(toxic, minlength=2)
+    model.weights = fit_weights(chains, toxic.astype(float), (np.array([n_clean, n_toxic]) / np.maximum(drawn, 1))[toxic])
     return model
 
 

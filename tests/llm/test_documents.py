@@ -2,7 +2,7 @@
 
 import os
 import time
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -158,6 +158,36 @@ def test_toxic_words_are_found_where_they_stand(spark):
     assert [[r.text[s.start:s.end] for s in r.spans] for r in got] == [["Grubface"], [], [], []]
 
 
+def test_toxic_marginals_match_every_label_sequence():
+    weights = np.array([-1.0, 2.0, 0.5, -0.7, 0.3, 0.4])
+    other, cue, strength, enter, leave, stay = weights
+    step = {(0, 0): 0.0, (0, 1): enter, (1, 0): leave, (1, 1): stay}
+    # Two documents of 6 and 4 tokens, with cues at these rows.
+    bounds, rows, evidence = np.array([0, 6, 10]), np.array([1, 4, 6]), np.array([1.5, 0.2, 3.0])
+    totals, toxic = toxic_spans.Chains(bounds, rows, evidence).run(weights)
+    for doc in range(2):
+        here = {row - bounds[doc]: k for k, row in enumerate(rows) if bounds[doc] <= row < bounds[doc + 1]}
+        total, marked = 0.0, dict.fromkeys(here.values(), 0.0)
+        for labels in product((0, 1), repeat=int(bounds[doc + 1] - bounds[doc])):
+            score = sum(step[pair] for pair in zip((0, *labels), labels, strict=False)) + other * sum(labels)
+            score += sum(cue + strength * evidence[k] for at, k in here.items() if labels[at])
+            total += np.exp(score)
+            for at, k in here.items():
+                marked[k] += np.exp(score) * labels[at]
+        assert np.isclose(totals[doc], np.log(total))
+        assert all(np.isclose(toxic[k], value / total) for k, value in marked.items())
+
+
+def test_field_learns_from_one_toxic_document_in_ten_thousand():
+    # 20 toxic documents with a strong cue each, and 500 clean ones that stand for 200,000; 2 of those hold a weak cue.
+    bounds = np.arange(521) * 50
+    chains = toxic_spans.Chains(bounds, bounds[:22] + 7, np.array([12.0] * 20 + [4.5] * 2))
+    toxic = np.arange(520) < 20
+    weights = toxic_spans.fit_weights(chains, toxic.astype(float), np.where(toxic, 1.0, 400.0))
+    scores = toxic_spans.Chains(np.array([0, 50, 100]), np.array([7, 57]), np.array([12.0, 4.5])).run(weights)[1]
+    assert scores[0] > 0.9 and scores[1] < 0.1
+
+
 def test_rare_toxic_words_are_learnt_among_many_toxic_documents(spark):
     # The insults are made up for this test: a common one, and two in 5 of 400 toxic documents each.
     rng = np.random.default_rng(2)
