@@ -37,6 +37,21 @@ def silences(df: DataFrame, key: str, time_col: str, idle: int) -> DataFrame:
             .where(F.col("silent") > idle).select(key, "last", "next", "silent"))
 
 
+def _started(slots: DataFrame, key: str, idle: int) -> DataFrame:
+    """When the session that each slot belongs to began: ``key, _slot, first``."""
+    in_order = Window.partitionBy(key).orderBy("_slot")
+    slots = slots.withColumn("_before", F.lag("_last").over(in_order))
+    opens = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") > idle), F.col("_first"))
+    return slots.withColumn("first", F.max(opens).over(in_order)).select(key, "_slot", "first")
+
+
+def in_sessions(df: DataFrame, key: str, time_col: str, idle: int) -> DataFrame:
+    """Add ``first``, the time at which the session of each row began; sessions are those of :func:`sessions`."""
+    df = df.withColumn("_slot", slot_of(time_col, idle))
+    slots = df.groupBy(key, "_slot").agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    return df.join(_started(slots, key, idle), [key, "_slot"]).drop("_slot")
+
+
 def sessions(df: DataFrame, key: str, time_col: str, idle: int, distinct: Sequence[str] = ()) -> DataFrame:
     """Group each key's rows into sessions that end when the key is idle for more than ``idle``.
 
@@ -45,11 +60,8 @@ def sessions(df: DataFrame, key: str, time_col: str, idle: int, distinct: Sequen
     """
     parts = (df.groupBy(key, slot_of(time_col, idle).alias("_slot"), *distinct)
              .agg(F.min(time_col).alias("_first"), F.max(time_col).alias("last"), F.count(F.lit(1)).alias("rows")))
-    in_order = Window.partitionBy(key).orderBy("_slot")
-    slots = (parts.groupBy(key, "_slot").agg(F.min("_first").alias("_first"), F.max("last").alias("_last"))
-             .withColumn("_before", F.lag("_last").over(in_order)))
-    opens = F.when(F.col("_before").isNull() | (F.col("_first") - F.col("_before") > idle), F.col("_first"))
-    started = slots.withColumn("first", F.max(opens).over(in_order)).select(key, "_slot", "first")
+    slots = parts.groupBy(key, "_slot").agg(F.min("_first").alias("_first"), F.max("last").alias("_last"))
+    started = _started(slots, key, idle)
     return (parts.join(started, [key, "_slot"]).groupBy(key, "first")
             .agg(F.max("last").alias("last"), F.sum("rows").alias("rows"),
                  *[F.count_distinct(c).alias(c) for c in distinct]))

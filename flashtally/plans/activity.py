@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from flashtally.functions import text, times
 from flashtally.operators import activity as act
 from flashtally.operators.companions import companions
-from flashtally.operators.gaps import sessions
+from flashtally.operators.gaps import in_sessions, sessions
 from flashtally.operators.influence import influence, steps
+from flashtally.operators.paths import common_paths
 from flashtally.operators.ranking import top_n
 from flashtally.operators.windows import sliding_counts
 from flashtally.session import scratch_dir
@@ -26,6 +27,8 @@ GATHER_WINDOW_S = 2
 ACTIVITY_TOPIC = "activity"
 SESSION_IDLE_S = 30 * 60
 RECOMMENDED = 3
+# Paths of titles: their greatest length, and one in how many visits has to contain them.
+PATH_TITLES, PATH_VISITS = 5, 20_000
 # The sale's day in Asia/Shanghai.
 SALE_DAY = ("2026-11-10 16:00:00", "2026-11-11 16:00:00")
 # Binary logarithm of the entries that a user summary keeps: errors of about 0.6%, 256 KB at most.
@@ -159,15 +162,27 @@ def province_top_titles(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
             .select("province_code", F.col("rank").cast("int"), "title", "lines"))
 
 
+def _title_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' lines with their times in microseconds and their titles, null where empty."""
+    return act.timed_lines(lines(spark, tables_dir)).where(F.col("user_id") != "").select(
+        "user_id", F.unix_micros("ts").alias("us"), text.empty_to_null(act.f(act.TITLE)).alias("titles"))
+
+
 def user_sessions(spark: SparkSession, tables_dir: str, idle_s: int = SESSION_IDLE_S) -> DataFrame:
     """Each user's visits, separated by more than 30 idle minutes, with their lines and distinct titles."""
-    timed = act.timed_lines(lines(spark, tables_dir)).where(F.col("user_id") != "").select(
-        "user_id", F.unix_micros("ts").alias("us"), text.empty_to_null(act.f(act.TITLE)).alias("titles"))
-    found = sessions(timed, "user_id", "us", idle_s * 1_000_000, ["titles"])
+    found = sessions(_title_views(spark, tables_dir), "user_id", "us", idle_s * 1_000_000, ["titles"])
     return found.select("user_id", F.timestamp_micros("first").alias("session_start"),
                         F.timestamp_micros("last").alias("session_end"), F.col("rows").alias("lines"), "titles")
 
 
+def title_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of 2 to 5 titles that at least 2 visits, and one in 20,000, contain in that order."""
+    views = in_sessions(_title_views(spark, tables_dir).distinct(), "user_id", "us", SESSION_IDLE_S * 1_000_000)
+    views = delivered(views.select(F.struct("user_id", "first").alias("visit"), "us", "titles"), "visits")
+    least = max(2, -(-views.select("visit").distinct().count() // PATH_VISITS))
+    return common_paths(views.where("titles IS NOT NULL"), "visit", "us", "titles", least, PATH_TITLES)
+
+
 def also_viewed_titles(spark: SparkSession, tables_dir: str, n: int = RECOMMENDED) -> DataFrame:
     """For each title the 3 others that most of its users viewed too, from well-formed lines."""
     viewed = (act.with_fields(lines(spark, tables_dir)).where(F.size("_f") == act.FIELD_COUNT)

@@ -90,7 +90,7 @@ KAFKA_STRING_SINK_SQL = """
 SELECT 'activity' AS topic, NULL::BLOB AS key, line AS value FROM activity_lines WHERE line <> ''
 """
 
-USER_SESSIONS_SQL = _PARTS + f""",
+_VISITS = _PARTS + f""",
 timed AS (SELECT p[1] AS user_id, nullif(p[26], '') AS title, {_time('p[29]')} AS ts FROM parts
           WHERE len(p) >= 29 AND p[1] <> ''),
 marked AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts))
@@ -98,6 +98,9 @@ marked AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY
            FROM timed WHERE ts IS NOT NULL),
 numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY ts
                                                  ROWS UNBOUNDED PRECEDING) AS no FROM marked)
+"""
+
+USER_SESSIONS_SQL = _VISITS + """
 SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS lines,
        count(DISTINCT title) AS titles
 FROM numbered GROUP BY user_id, no
@@ -151,3 +154,21 @@ views AS (SELECT *, (SELECT min(l.ts) FROM timed l WHERE l.user_id = t.user_id A
 SELECT a.title, b.title AS onto, count(DISTINCT a.user_id) AS users
 FROM views a LEFT JOIN views b ON b.user_id = a.user_id AND b.ts = a.later AND b.title <> a.title GROUP BY ALL
 """
+
+
+def _longer_paths(k: int) -> str:
+    """Paths of ``k`` titles, from common ones of one title less, with the earliest time they are complete."""
+    return f""",
+paths{k} AS (SELECT p.visit, list_append(p.path, v.title) AS path, min(v.ts) AS ts
+           FROM paths{k - 1} p JOIN views v ON v.visit = p.visit AND v.ts > p.ts GROUP BY p.visit, p.path, v.title
+           QUALIFY count(*) OVER (PARTITION BY list_append(p.path, v.title)) >= (SELECT least FROM bound))"""
+
+
+TITLE_PATHS_SQL = _VISITS + """,
+bound AS (SELECT greatest(2, count(DISTINCT (user_id, no)) / 20000) AS least FROM numbered),
+views AS (SELECT DISTINCT (user_id, no) AS visit, ts, title FROM numbered WHERE title IS NOT NULL),
+paths1 AS (SELECT visit, [title] AS path, min(ts) AS ts FROM views GROUP BY visit, title)""" + "".join(
+    _longer_paths(k) for k in range(2, 6)) + """
+SELECT path, count(*) AS visits FROM (
+  """ + " UNION ALL ".join(f"SELECT path FROM paths{k}" for k in range(2, 6)) + """) GROUP BY path
+"""

@@ -1,11 +1,15 @@
 """Jobs on visits, recommendations, silences, offers and merged tables."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 
 from flashtally.operators.companions import companions
 from flashtally.operators.gaps import sessions, silences
 from flashtally.operators.history import as_of, open_periods, periods
+from flashtally.operators.paths import common_paths
 from flashtally.operators.quantiles import exact_quantiles
 from flashtally.operators.ranges import counted_between
 from flashtally.plans import (activity, activity_sql, articles, articles_sql, cells, cells_sql, hits, hits_sql, metrics, metrics_sql,
@@ -15,6 +19,7 @@ from tests.oracle import assert_matches, duck_rows
 
 CASES = [
     (activity.user_sessions, activity_sql.USER_SESSIONS_SQL),
+    (activity.title_paths, activity_sql.TITLE_PATHS_SQL),
     (activity.also_viewed_titles, activity_sql.ALSO_VIEWED_TITLES_SQL),
     (latest_cells.activity_to_cells, activity_sql.ACTIVITY_TO_CELLS_SQL),
     (hits.board_changes, hits_sql.BOARD_CHANGES_SQL),
@@ -48,6 +53,19 @@ def test_a_gap_of_exactly_the_idle_time_joins(spark):
     assert sorted(map(tuple, silences(df, "who", "at", 10).collect())) == [("a", 15, 26, 11), ("b", 3, None, 24)]
 
 
+@pytest.mark.parametrize("least", [2, 4])
+def test_common_paths_match_all_subsequences(spark, least):
+    rng = np.random.default_rng(5)
+    rows = [(v, int(rng.integers(0, 8)), "abcde"[rng.integers(0, 5)]) for v in range(9) for _ in range(3 + 5 * (v < 3))]
+    expected = Counter()
+    for visit in range(9):
+        mine = sorted({(at, x) for v, at, x in rows if v == visit})
+        expected.update({tuple(x for _, x in some) for k in (2, 3, 4) for some in combinations(mine, k)
+                         if len({at for at, _ in some}) == k})
+    got = common_paths(spark.createDataFrame(rows + rows[:5], "v long, at int, x string"), "v", "at", "x", least, 4)
+    assert {tuple(r.path): r.visits for r in got.collect()} == {p: n for p, n in expected.items() if n >= least}
+
+
 def test_companions_do_not_depend_on_blocks(spark):
     rows = [(u, f"t{(u * k) % 23}") for u in range(12) for k in range(20)]
     df = spark.createDataFrame(rows, "u long, t string")
