@@ -4,7 +4,8 @@ Every way to cut a word, with the space before it, into pieces of an existing
 vocabulary counts: a forward recursion in log space sums the probabilities of
 all segmentations. The pieces start with the probabilities that their ranks
 imply and are then re-estimated from the distinct words of the training
-documents, weighted by their counts (forward-backward, a few rounds). A word seen in training is an edge of the
+documents (forward-backward, a few rounds). Each of them counts once, since the
+pieces are there for words not seen yet, which are like rare ones. A word seen in training is an edge of the
 lattice as a whole too, with the share of training tokens that it has; the
 smaller the vocabulary seen so far, the more weight whole words get.
 
@@ -252,7 +253,7 @@ def lattice_scores(docs: DataFrame, ranks_path: str, training: str, id_col: str
     pieces = Pieces(read_ranks(ranks_path))
     for _ in range(rounds if n_tokens > ends else 0):
         shared = spark.sparkContext.broadcast(pieces)
-        uses = words.where("seen > 0").select("word", "seen").mapInArrow(
+        uses = words.where("seen > 0").select("word", F.lit(1)).mapInArrow(
             partial(_uses, pieces=shared), "piece long, uses double").groupBy("piece").agg(F.sum("uses")).toPandas()
         # A small count for every piece keeps each text possible.
         counts = np.full(len(pieces.scores), 1e-3)
