@@ -7,6 +7,10 @@ looks for centroids in a neighbour graph held in memory and reads the lists
 whose distance is within a ratio of that of its nearest ones. In them all vectors are
 compared in double precision.
 
+How many lists that takes depends on the vectors: a few where they form clusters,
+nearly all where they have no structure or very different lengths. So some queries are
+first compared with every vector, and the limits are set to reach what these have to find.
+
 The largest inner product becomes the smallest distance once every vector has
 one more component that fills its length up to the largest length.
 
@@ -34,10 +38,11 @@ NEAREST = 20
 SAMPLE_ROWS, ROWS_PER_LIST = 40_000, 20
 #: Lists a vector may be in, and how much farther than its nearest centroid theirs may be.
 COPIES, BOUNDARY = 2, 1.1
-#: Lists a query may read, and how much farther than the anchor they may be. The anchor is the
-#: eighth nearest centroid: the nearest one can be as close as a group of copies, and would then
-#: shut out every other list.
-LISTS, RATIO, ANCHOR = 176, 1.3, 7
+#: The share of the nearest vectors to be found, and the queries compared with every vector to ensure it.
+RECALL, TRIED = 0.99, 256
+#: Distances of lists are measured by that of the eighth nearest centroid: the nearest one can be as
+#: close as a group of copies, and would then shut out every other list.
+ANCHOR = 7
 NEIGHBOURS = 24
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
@@ -81,6 +86,12 @@ class Graph:
         """
         n, every = len(self.centroids), np.arange(len(rows))
         most = min(most, n)
+        if most * NEIGHBOURS >= n:
+            # The walk would pass nearly all centroids.
+            squares = (self.centroids**2).sum(1) + (rows**2).sum(1)[:, None] - 2 * rows @ self.centroids.T
+            value = np.sqrt(np.maximum(squares, 0))
+            order = value.argsort(1, kind="stable")[:, :most]
+            return order, np.take_along_axis(value, order, 1)
         far = np.full((len(rows), n), np.inf)
         followed = np.zeros((len(rows), n), dtype=bool)
         first = np.unique(np.linspace(0, n - 1, 8).astype(int))
@@ -116,6 +127,13 @@ def filled(vectors: np.ndarray, length: float) -> np.ndarray:
     return np.concatenate([vectors, np.sqrt(np.maximum(1 - (vectors**2).sum(1), 0))[:, None]], axis=1)
 
 
+def directions(queries: np.ndarray, length: float) -> np.ndarray:
+    """Queries as points among the :func:`filled` vectors; their own length changes no order."""
+    rows = filled(queries, length)
+    rows[:, -1] = 0
+    return rows / np.sqrt((rows**2).sum(1, keepdims=True))
+
+
 def _place(batches: Iterator[pa.RecordBatch], graph, length: float, most: int, ratio: float,
            query: bool) -> Iterator[pa.RecordBatch]:
     """Rows with the lists that they belong to or search."""
@@ -123,10 +141,7 @@ def _place(batches: Iterator[pa.RecordBatch], graph, length: float, most: int, r
         for at in range(0, whole.num_rows, 2048):
             batch = whole.slice(at, 2048)
             (_, vectors), = by_length(batch.column(1))
-            rows = filled(vectors, length)
-            if query:
-                rows[:, -1] = 0
-                rows /= np.sqrt((rows**2).sum(1, keepdims=True))
+            rows = (directions if query else filled)(vectors, length)
             lists, far = graph.value.nearest(rows, most)
             anchor = min(ANCHOR if query else 0, far.shape[1] - 1)
             near = far <= far[:, anchor:anchor + 1] * ratio + 1e-12
@@ -136,9 +151,49 @@ def _place(batches: Iterator[pa.RecordBatch], graph, length: float, most: int, r
                 names=[*batch.schema.names, "lists"])
 
 
+def _compare(batches: Iterator[pa.RecordBatch], tried, nearest: int) -> Iterator[pa.RecordBatch]:
+    """The vectors nearest to each tried query, with their lists; all vectors are compared."""
+    floor = np.full(len(tried.value), -np.inf)
+    for whole in batches:
+        for at in range(0, whole.num_rows, 2048):
+            batch = whole.slice(at, 2048)
+            (_, vectors), = by_length(batch.column(1))
+            scores = tried.value @ vectors.T
+            if len(vectors) > nearest:
+                floor = np.maximum(floor, np.partition(scores, -nearest - 1, axis=1)[:, -nearest - 1])
+            row, hit = np.nonzero(scores >= floor[:, None])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row), batch.column(0).value_lengths().take(pa.array(hit)), batch.column(2).take(pa.array(hit)),
+                 pa.array(scores[row, hit])], names=["query", "copies", "lists", "score"])
+
+
+def fitted_limits(placed: DataFrame, asked: DataFrame, graph: Graph, length: float, nearest: int,
+                  recall: float) -> tuple[int, float]:
+    """How many lists a query has to read, and up to which distance, to find this share of its nearest vectors."""
+    tried = asked.orderBy(F.xxhash64("vec_id", F.lit(23)), "vec_id").select("vector").limit(TRIED).collect()
+    if not tried:
+        return 1, 1.0
+    tried = np.array([r.vector for r in tried])
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "lists")
+    before = F.coalesce(F.sum("copies").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    compared = placed.mapInArrow(partial(_compare, tried=placed.sparkSession.sparkContext.broadcast(tried), nearest=nearest),
+                                 "query long, copies int, lists array<int>, score double")
+    # One more than wanted, since a query's own row may be among them.
+    wanted = compared.withColumn("_before", before).where(F.col("_before") <= nearest).select("query", "lists").collect()
+    order, far = graph.nearest(directions(tried, length), len(graph.centroids))
+    place = order.argsort(1)
+    query = np.array([r.query for r in wanted])
+    needed = np.array([place[r.query, r.lists].min() for r in wanted])
+    anchor = np.maximum(far[query, min(ANCHOR, far.shape[1] - 1)], 1e-12)
+    # Distances relative to the anchor vary most for isolated queries, so that limit loses nothing that was wanted.
+    return int(np.quantile(needed, recall, method="higher")) + 1, float((far[query, needed] / anchor).max())
+
+
 def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
     """The best vectors of each block for each of its queries; a block's vectors come before its queries."""
     block, stored_ids, matrix = None, [], None
+    # Per query a score that enough vectors of one block reach: lower ones need not leave the task.
+    floors: dict[int, float] = {}
     for whole in batches:
         table = pa.Table.from_batches([whole])
         starts = runs.run_starts(table, ["list", "block", "is_query"])
@@ -158,23 +213,26 @@ def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.Reco
                     (_, vectors), = by_length(queries.column("vector"))
                     scores = vectors @ matrix.T
                     most = min(nearest + 1, len(matrix))
-                    bound = np.partition(scores, -most, axis=1)[:, -most]
-                    row, hit = np.nonzero(scores >= bound[:, None])
                     names = queries.column("query_id").to_numpy()
+                    bound = np.maximum(np.partition(scores, -most, axis=1)[:, -most],
+                                       [floors.get(name, -np.inf) for name in names.tolist()])
+                    if most > nearest:
+                        floors.update(zip(names.tolist(), bound.tolist(), strict=True))
+                    row, hit = np.nonzero(scores >= bound[:, None])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(names[row]), pa.array([stored_ids[k] for k in hit], pa.list_(pa.int64())),
                          pa.array(np.einsum("ij,ij->i", vectors[row], matrix[hit]))], names=["query_id", "ids", "score"])
 
 
 def vector_search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, id_col: str = "vec_id",
-                  vector_col: str = "embedding", lists: int = LISTS, ratio: float = RATIO) -> DataFrame:
+                  vector_col: str = "embedding", recall: float = RECALL) -> DataFrame:
     """The ``nearest`` vectors by inner product for each row of ``queries``.
 
     Returns ``query_id, rank`` (from 1), ``vec_id, score``; equal scores go by
     the smaller id, and a row never finds its own id. Vectors that are null, empty,
     zero or hold null or non-finite components take no part, nor do rows without
     an id or vectors of another length than the most common one. Repeated rows
-    count once.
+    count once. About the share ``recall`` of the truly nearest vectors is found.
     """
     spark = vectors.sparkSession
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("vec_id"),
@@ -200,15 +258,17 @@ def vector_search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST
     graph = spark.sparkContext.broadcast(Graph.of(balanced_centroids(sample, max(1, len(sample) // ROWS_PER_LIST // 4))))
 
     place = partial(_place, graph=graph, length=length)
-    posted = stored(distinct.mapInArrow(partial(place, most=COPIES, ratio=BOUNDARY, query=False),
-                                        "ids array<long>, vector array<double>, lists array<int>")
-                    .select("ids", "vector", F.explode("lists").alias("list")), "postings")
+    placed = stored(distinct.mapInArrow(partial(place, most=COPIES, ratio=BOUNDARY, query=False),
+                                        "ids array<long>, vector array<double>, lists array<int>"), "postings")
+    asked = asked.dropDuplicates(["vec_id"])
+    lists, ratio = fitted_limits(placed, asked, graph.value, length, nearest, recall)
+    posted = placed.select("ids", "vector", F.explode("lists").alias("list"))
     blocks = posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     blocks = stored(blocks, "list_blocks")
     posted = posted.join(blocks, "list").select(
         "list", F.pmod(F.xxhash64("vector"), "blocks").cast("int").alias("block"), F.lit(False).alias("is_query"),
         F.lit(None).cast("long").alias("query_id"), "vector", "ids")
-    searched = (asked.dropDuplicates(["vec_id"]).select("vec_id", "vector").mapInArrow(
+    searched = (asked.select("vec_id", "vector").mapInArrow(
         partial(place, most=lists, ratio=ratio, query=True), "query_id long, vector array<double>, lists array<int>")
         .select("query_id", "vector", F.explode("lists").alias("list")).join(blocks, "list")
         .select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),

@@ -1,6 +1,7 @@
 """Operators on embeddings, held against comparing all pairs."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -64,6 +65,19 @@ def test_search_finds_nearest(spark, rows):
     assert {r.query_id for r in got} == set(range(0, 400, 20)) and hits >= 0.9 * 400
 
 
+def test_search_finds_nearest_among_very_different_lengths(spark):
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((20_000, 32)) * np.exp(2 * rng.standard_normal((20_000, 1)))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(20_000), "embedding": base.tolist()}))
+    asked = np.arange(0, 20_000, 50)
+    got = vector_search(table, table.where("vec_id % 50 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = base[asked] @ base.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    nearest = np.argpartition(-scores, 20, axis=1)[:, :20]
+    hits = sum(len(got[query] & set(row)) for query, row in zip(asked, nearest.tolist(), strict=True))
+    assert hits >= 0.97 * nearest.size
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_vectors(none).count() == vector_search(none, none).count() == 0
