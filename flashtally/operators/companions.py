@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flashtally.operators.ranking import top_n
+from flashtally.sinks.folder import delivered
 
 #: Items of one user that are paired with each other in one piece of work.
 BLOCK_ITEMS = 512
@@ -17,9 +18,13 @@ def companions(seen: DataFrame, user: str, item: str, n: int, block_items: int =
     Equal numbers take separate ranks, smaller item first. Every user counts. The
     items of a user with very many are dealt out in blocks, and blocks meet in
     pairs, so that such a user's pairs are made by many tasks. Each pair is made
-    once and counted before the shuffle.
+    once and counted before the shuffle. There are far more pairs than items, so
+    pairs consist of numbers, which are given in the order of the items.
     """
-    seen = seen.select(F.col(user).alias("_user"), F.col(item).alias("_item")).distinct()
+    seen = delivered(seen.select(F.col(user).alias("_user"), F.col(item).alias("_name")).distinct(), "seen_items")
+    names = delivered(seen.select("_name").distinct().orderBy("_name")
+                      .select("_name", F.monotonically_increasing_id().alias("_item")), "item_numbers")
+    seen = seen.join(names, "_name").select("_user", "_item")
     blocks = seen.groupBy("_user").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_items)).cast("int").alias("_blocks"))
     placed = seen.join(blocks, "_user").withColumn("_own", F.pmod(F.xxhash64("_item"), "_blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
@@ -30,4 +35,6 @@ def companions(seen: DataFrame, user: str, item: str, n: int, block_items: int =
     both = F.explode(F.array(F.struct(F.col("_low").alias("item"), F.col("_high").alias("other")),
                              F.struct(F.col("_high").alias("item"), F.col("_low").alias("other"))))
     ranked = top_n(pairs.select(both.alias("_p"), "users").select("_p.*", "users"), ["item"], "users", ["other"], n)
-    return ranked.select("item", F.col("rank").cast("int"), "other", "users")
+    named = lambda number, name: names.select(F.col("_item").alias(number), F.col("_name").alias(name))
+    return (ranked.join(named("item", "_a"), "item").join(named("other", "_b"), "other")
+            .select(F.col("_a").alias("item"), F.col("rank").cast("int"), F.col("_b").alias("other"), "users"))

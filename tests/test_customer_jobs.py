@@ -12,6 +12,7 @@ from flashtally.operators.history import as_of, open_periods, periods
 from flashtally.operators.paths import common_paths
 from flashtally.operators.quantiles import exact_quantiles
 from flashtally.operators.ranges import counted_between
+from flashtally.operators.ranking import top_n
 from flashtally.plans import (activity, activity_sql, articles, articles_sql, cells, cells_sql, hits, hits_sql, metrics, metrics_sql,
                               offers, offers_sql, outages, products, products_sql)
 from flashtally.streaming import latest_cells, rising, traffic
@@ -73,6 +74,16 @@ def test_companions_do_not_depend_on_blocks(spark):
     assert whole == cut and len(whole) == 23 * 3
 
 
+def test_companions_rank_pairs_of_numbers(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr("flashtally.operators.companions.top_n", lambda df, *given: ranked.append(df) or top_n(df, *given))
+    df = spark.createDataFrame([(u, t * 40) for u in range(4) for t in "bca"], "u long, t string")
+    got = companions(df, "u", "t", 1).orderBy("item").collect()
+    assert [(r.item, r.other, r.users) for r in got] == [("a" * 40, "b" * 40, 4), ("b" * 40, "a" * 40, 4), ("c" * 40, "a" * 40, 4)]
+    # Long items would otherwise be shuffled with every pair.
+    assert {kind for _, kind in ranked[0].dtypes} == {"bigint"}
+
+
 def test_merging_a_portion_again_changes_nothing(spark, odd):
     events = products.product_events(spark, odd)
     table = products.merge_latest(None, events.where("offset % 2 = 0"))
