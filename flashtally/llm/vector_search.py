@@ -43,6 +43,8 @@ RECALL, TRIED = 0.99, 256
 #: Distances of lists are measured by that of the eighth nearest centroid: the nearest one can be as
 #: close as a group of copies, and would then shut out every other list.
 ANCHOR = 7
+#: Lists that a query may always read, and how much farther than the eighth nearest centroid they may be.
+LISTS, RATIO = 176, 1.3
 NEIGHBOURS = 24
 BLOCK_ROWS = 4096
 QUERY_ROWS = 512
@@ -172,7 +174,7 @@ def fitted_limits(placed: DataFrame, asked: DataFrame, graph: Graph, length: flo
     """How many lists a query has to read, and up to which distance, to find this share of its nearest vectors."""
     tried = asked.orderBy(F.xxhash64("vec_id", F.lit(23)), "vec_id").select("vector").limit(TRIED).collect()
     if not tried:
-        return 1, 1.0
+        return LISTS, RATIO
     tried = np.array([r.vector for r in tried])
     best = Window.partitionBy("query").orderBy(F.desc("score"), "lists")
     before = F.coalesce(F.sum("copies").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -186,7 +188,8 @@ def fitted_limits(placed: DataFrame, asked: DataFrame, graph: Graph, length: flo
     needed = np.array([place[r.query, r.lists].min() for r in wanted])
     anchor = np.maximum(far[query, min(ANCHOR, far.shape[1] - 1)], 1e-12)
     # Distances relative to the anchor vary most for isolated queries, so that limit loses nothing that was wanted.
-    return int(np.quantile(needed, recall, method="higher")) + 1, float((far[query, needed] / anchor).max())
+    return (max(LISTS, int(np.quantile(needed, recall, method="higher")) + 1),
+            max(RATIO, float((far[query, needed] / anchor).max())))
 
 
 def _search(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
@@ -232,7 +235,8 @@ def vector_search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST
     the smaller id, and a row never finds its own id. Vectors that are null, empty,
     zero or hold null or non-finite components take no part, nor do rows without
     an id or vectors of another length than the most common one. Repeated rows
-    count once. About the share ``recall`` of the truly nearest vectors is found.
+    count once. At least about the share ``recall`` of the truly nearest
+    vectors is found.
     """
     spark = vectors.sparkSession
     clean = lambda df: df.select(F.col(id_col).cast("long").alias("vec_id"),
