@@ -229,6 +229,17 @@ def _sums(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatc
                 names=["row", "doc_id", "training", "n_tokens", "n_known", "base", "score", "keys", "times"])
 
 
+def least_frequent(words: DataFrame, most: int) -> int:
+    """The smallest count ``n`` that no more than ``most`` words reach.
+
+    Few different counts occur, so that the words themselves need not be ranked.
+    """
+    counts = words.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).toArrow()
+    n, reached = counts.column(0).to_numpy(), np.cumsum(counts.column(1).to_numpy())
+    kept = np.searchsorted(reached, most, side="right")
+    return int(n[kept - 1]) if kept else int(max(n, default=0)) + 1
+
+
 def lattice_scores(docs: DataFrame, ranks_path: str, training: str, id_col: str = "doc_id",
                    text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """Score whole texts; rows whose boolean column ``training`` is true teach the model.
@@ -254,7 +265,7 @@ def lattice_scores(docs: DataFrame, ranks_path: str, training: str, id_col: str
     for _ in range(rounds if n_tokens > ends else 0):
         shared = spark.sparkContext.broadcast(pieces)
         uses = words.where("seen > 0").select("word", F.lit(1)).mapInArrow(
-            partial(_uses, pieces=shared), "piece long, uses double").groupBy("piece").agg(F.sum("uses")).toPandas()
+            partial(_uses, pieces=shared), "piece long, uses double").groupBy("piece").agg(F.sum("uses")).toArrow().to_pandas()
         # A small count for every piece keeps each text possible.
         counts = np.full(len(pieces.scores), 1e-3)
         counts[uses.iloc[:, 0]] += uses.iloc[:, 1]
@@ -269,8 +280,8 @@ def lattice_scores(docs: DataFrame, ranks_path: str, training: str, id_col: str
                                       .otherwise(F.col("lattice") + float(np.log10(new / (n_tokens + new)))))
                     .withColumn("base", F.log10((F.col("seen") + 1) / F.lit(float(n_tokens + n_distinct + 1)))),
                     "word_scores")
-    top = scored.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "seen", "base", "score").toPandas()
-    top = top.sort_values("key")
+    top = scored.where(F.col("n") >= least_frequent(scored, FREQUENT)).select("key", "seen", "base", "score")
+    top = top.toArrow().to_pandas().sort_values("key")
     frequent = spark.sparkContext.broadcast((top["key"].to_numpy(), (top.seen > 0).to_numpy(dtype=float),
                                              top.base.to_numpy(), top.score.to_numpy()))
     parts = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "training", "text")

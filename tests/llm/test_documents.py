@@ -96,6 +96,18 @@ def test_encoding_matches_tiktoken_and_decodes(docs):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_words_looked_up_are_found_by_their_counts(spark, docs, monkeypatch):
+    words = spark.createDataFrame([(k, n) for k, n in enumerate([9, 7, 7, 3, 3, 3, 1])], "key long, n long")
+    assert [lattice_score.least_frequent(words, most) for most in (0, 1, 2, 3, 5, 6, 7, 99)] == [10, 9, 9, 7, 7, 3, 1, 1]
+    assert lattice_score.least_frequent(words.limit(0), 5) == 1
+    scores = []
+    for most in (lattice_score.FREQUENT, 3, 0):
+        monkeypatch.setattr(lattice_score, "FREQUENT", most)
+        got = lattice_score.lattice_scores(docs.withColumn("known", F.col("doc_id") % 2 == 0), ranks_file(), "known")
+        scores.append(sorted((r.doc_id or -1, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in got.collect()))
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_lattice_matches_all_segmentations(docs):
     tokens = byte_pairs.read_ranks(ranks_file())
     pieces = lattice_score.Pieces(tokens)
