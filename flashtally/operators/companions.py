Companion items: count the pairs of similar users together

Symptom: also_viewed_titles spilled to disk while it counted pairs of titles, because each task held counts for nearly all pairs.
Evidence: over 0.02 GB the stage that makes the pairs ran in 6 tasks of up to 428 MB, spilled 367 MB and sent on 51.7 million partial counts for 17.7 million pairs.
Fix: users with many titles are cut into the same blocks, the same two blocks of many users meet in one task, and the number of tasks follows from the number of pairs.
Effect: at 1 GB of input CPU 1217 -> 519 s, shuffle 1.94 -> 0.47 GB, spill 2.10 -> 0.00 GB, read 0.22 -> 0.24 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 1183 -> 436 MB; at 6 GB of input CPU 1761 -> 970 s, shuffle 2.86 -> 1.60 GB, spill 2.22 -> 0.00 GB, read 1.26 -> 1.37 GB, longest task 82 -> 18 s, peak JVM execution memory of a task 1342 -> 524 MB; with hot keys, at 1 GB of input CPU 1109 -> 512 s, shuffle 1.94 -> 0.47 GB, spill 2.10 -> 0.00 GB, read 0.22 -> 0.24 GB, longest task 61 -> 10 s, peak JVM execution memory of a task 1183 -> 436 MB.

@@ -8,8 +8,35 @@ from pyspark.sql import functions as F
 from flashtally.operators.ranking import top_n
 from flashtally.sinks.folder import delivered
 
-#: Items of one user that are paired with each other in one piece of work.
-BLOCK_ITEMS = 512
+#: Items of one user that are paired with each other in one piece of work, and users who share a piece.
+BLOCK_ITEMS, BLOCK_USERS = 128, 128
+#: Pairs that one task makes, and so the most counts that it can hold.
+TASK_PAIRS = BLOCK_USERS * BLOCK_ITEMS ** 2
+
+
+def met_blocks(seen: DataFrame, block_items: int = BLOCK_ITEMS, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """Deal out distinct rows of ``_user, _item`` as pairs of blocks: ``_a, _b, _these, _those``.
+
+    The number of a user's blocks is a power of two, so users of similar size have the
+    same blocks. Up to about ``BLOCK_USERS`` of them bring the same two blocks to one task,
+    where most of their pairs are the same. There is a task for every ``task_pairs`` pairs.
+    """
+    sizes = seen.groupBy("_user").agg(F.count(F.lit(1)).alias("_n"))
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2(F.col("_n") / F.lit(block_items))))
+    sizes = sizes.withColumn("_blocks", F.pow(F.lit(2), halvings).cast("int"))
+    # One row per number of blocks, so a few dozen at most.
+    levels = delivered(sizes.groupBy("_blocks").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_USERS)).alias("_groups"),
+                                                    F.sum(F.col("_n") * F.col("_n") / 2).alias("_pairs")), "user_sizes")
+    tasks = 1 + int((levels.agg(F.sum("_pairs")).first()[0] or 0) / task_pairs)
+    users = sizes.join(F.broadcast(levels), "_blocks").select(
+        "_user", "_blocks", F.pmod(F.xxhash64("_user"), "_groups").alias("_group"))
+    blocks = (seen.join(users, "_user")
+              .groupBy("_user", "_blocks", "_group", F.pmod(F.xxhash64("_item"), "_blocks").alias("_block"))
+              .agg(F.collect_list("_item").alias("_items")))
+    a = blocks.select("_user", "_blocks", "_group", F.col("_block").alias("_a"), F.col("_items").alias("_these"))
+    b = blocks.select("_user", F.col("_block").alias("_b"), F.col("_items").alias("_those"))
+    return a.join(b, "_user").where("_a <= _b").repartition(tasks, "_blocks", "_group", "_a", "_b").select(
+        "_a", "_b", "_these", "_those")
 
 
 def companions(seen: DataFrame, user: str, item: str, n: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -24,14 +51,11 @@ def companions(seen: DataFrame, user: str, item: str, n: int, block_items: int =
     seen = delivered(seen.select(F.col(user).alias("_user"), F.col(item).alias("_name")).distinct(), "seen_items")
     names = delivered(seen.select("_name").distinct().orderBy("_name")
                       .select("_name", F.monotonically_increasing_id().alias("_item")), "item_numbers")
-    seen = seen.join(names, "_name").select("_user", "_item")
-    blocks = seen.groupBy("_user").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_items)).cast("int").alias("_blocks"))
-    placed = seen.join(blocks, "_user").withColumn("_own", F.pmod(F.xxhash64("_item"), "_blocks").cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    a = placed.select("_user", F.col("_own").alias("_a"), every.alias("_b"), F.col("_item").alias("_low"))
-    b = placed.select("_user", every.alias("_a"), F.col("_own").alias("_b"), F.col("_item").alias("_high"))
-    pairs = (a.join(b, ["_user", "_a", "_b"]).where("_low < _high")
-             .groupBy("_low", "_high").agg(F.count(F.lit(1)).alias("users")))
+    met = met_blocks(seen.join(names, "_name").select("_user", "_item"), block_items)
+    pairs = (met.select("_a", "_b", "_those", F.explode("_these").alias("_this"))
+             .select("_a", "_b", "_this", F.explode("_those").alias("_that")).where("_a < _b OR _this < _that")
+             .groupBy(F.least("_this", "_that").alias("_low"), F.greatest("_this", "_that").alias("_high"))
+             .agg(F.count(F.lit(1)).alias("users")))
     both = F.explode(F.array(F.struct(F.col("_low").alias("item"), F.col("_high").alias("other")),
                              F.struct(F.col("_high").alias("item"), F.col("_low").alias("other"))))
     ranked = top_n(pairs.select(both.alias("_p"), "users").select("_p.*", "users"), ["item"], "users", ["other"], n)

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from flashtally.operators.companions import companions
+from flashtally.operators.companions import companions, met_blocks
 from flashtally.operators.gaps import sessions, silences
 from flashtally.operators.history import as_of, open_periods, periods
 from flashtally.operators.paths import common_paths
@@ -84,6 +84,33 @@ def test_companions_rank_pairs_of_numbers(spark, monkeypatch):
     assert {kind for _, kind in ranked[0].dtypes} == {"bigint"}
 
 
+def test_companions_of_odd_rows(spark):
+    # made-up rows: users of very different size, repeated rows, missing users and items
+    rows = [(f"u{u}", f"t{(u + k * k) % 37}") for u in range(15) for k in range(2 ** (u % 6))]
+    rows += rows[:20] + [(None, "t1"), (None, "t2"), ("u1", None), ("u2", None), ("alone", "t99")]
+    shared = Counter()
+    for u in {u for u, _ in rows if u}:
+        mine = {t for v, t in rows if v == u and t}
+        shared.update((a, b) for a in mine for b in mine if a != b)
+    expected = []
+    for a in {a for a, _ in shared}:
+        best = sorted((-users, other) for (item, other), users in shared.items() if item == a)[:3]
+        expected += [(a, rank, other, -users) for rank, (users, other) in enumerate(best, 1)]
+    df = spark.createDataFrame(rows, "u string, t string")
+    for size in (4, 128):
+        assert sorted(map(tuple, companions(df, "u", "t", 3, block_items=size).collect())) == sorted(expected)
+    assert companions(df.limit(0), "u", "t", 3).isEmpty()
+
+
+def test_similar_users_bring_the_same_pairs_to_one_task(spark):
+    seen = spark.range(40 * 60).selectExpr("id % 40 AS _user", "id div 40 AS _item").where("_item < 50 + _user % 10")
+    tasks = met_blocks(seen, block_items=8, task_pairs=2000).rdd.glom().collect()
+    assert len(tasks) == 1 + sum((50 + u % 10) ** 2 for u in range(40)) // 2 // 2000
+    made = [{(min(x, y), max(x, y)) for r in task for x in r._these for y in r._those if x != y} for task in tasks]
+    # Each pair of items is counted in one task only, so it is shuffled once and not once per user.
+    assert sum(map(len, made)) == len(set().union(*made)) == 59 * 58 // 2
+
+
 def test_merging_a_portion_again_changes_nothing(spark, odd):
     events = products.product_events(spark, odd)
     table = products.merge_latest(None, events.where("offset % 2 = 0"))
