Hits during silences: go through each log once

Symptom: hits_during_silences shuffled 415 MB for 0.05 GB of input, because the distinct hits were worked out twice and all of them were moved twice more to be summed up by time.
Evidence: two stages each wrote 143 MB of the same hits, each followed by 25 MB of sums by time and one by another 34 MB for the join; the points were also decoded twice, at 16 CPU seconds each.
Fix: the times of the distinct hits and the first and last times of each host are written once and read from there; hits are counted by slot, and summed up by time only for slots in which a silence begins or ends.
Effect: at 1 GB of input CPU 1004 -> 571 s, shuffle 4.19 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.93 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4681 -> 2824 s, shuffle 24.29 -> 12.14 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.58 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 845 -> 656 s, shuffle 4.19 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.93 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flashtally.sinks.folder import delivered
+
 
 def slot_of(time: Column | str, idle: int) -> Column:
     """The slot that a time lies in."""
@@ -27,9 +29,10 @@ def silences(df: DataFrame, key: str, time_col: str, idle: int) -> DataFrame:
 
     A key whose last time is more than ``idle`` before the latest time of all keys
     has one more row, with a null ``next``. ``silent`` is the length of the silence.
+    The slots are written once, since the latest time has to be known before the rest.
     """
-    slots = (df.groupBy(key, slot_of(time_col, idle).alias("_slot"))
-             .agg(F.min(time_col).alias("_first"), F.max(time_col).alias("last")))
+    slots = delivered(df.groupBy(key, slot_of(time_col, idle).alias("_slot"))
+                      .agg(F.min(time_col).alias("_first"), F.max(time_col).alias("last")), "slots")
     end = slots.agg(F.max("last")).scalar()
     following = F.lead("_first").over(Window.partitionBy(key).orderBy("_slot"))
     return (slots.withColumn("next", following)

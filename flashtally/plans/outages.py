@@ -23,5 +23,6 @@ def hits_during_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = hit_items(spark, tables_dir, *RECORD_ID).select(F.unix_millis("timestamp").alias("ms"))
     silences = host_silences(spark, tables_dir).withColumn("_from", F.col("last_seen") + 1).withColumn(
         "_to", F.coalesce("seen_again", F.col("last_seen") + F.col("silent_ms") + 1))
-    # Written once: both ends of the silences are looked up and then joined back.
-    return counted_between(delivered(silences, "silences"), "_from", "_to", hits, "ms", SLOT_MS, "hits").drop("_from", "_to")
+    # Written once: both ends of the silences are looked up and then joined back, and hits are counted by slot and by time.
+    return counted_between(delivered(silences, "silences"), "_from", "_to", delivered(hits, "hit_times"), "ms", SLOT_MS,
+                           "hits").drop("_from", "_to")

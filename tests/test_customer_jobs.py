@@ -189,6 +189,22 @@ def test_counts_between_moments(spark):
     assert sorted(map(tuple, got)) == sorted((x, a, b, sum(a <= t < b for t in times)) for x, a, b in ranges)
 
 
+def test_counts_between_missing_and_repeated_moments(spark):
+    # made-up rows: events without a time, many at one time, a range that comes twice, ranges without a start or an end
+    events = spark.createDataFrame([(t,) for t in [None, None, 5, 12, 31] + [14] * 50], "t long")
+    ranges = spark.createDataFrame([(1, 12, 15), (1, 12, 15), (2, 14, 14), (3, None, 9), (4, 9, None), (5, 13, 99)], "x int, a long, b long")
+    got = lambda events: sorted((r.x, r.n) for r in counted_between(ranges, "a", "b", events, "t", 10, "n").collect() if r.n is not None)
+    assert got(events) == [(1, 51), (1, 51), (2, 0), (5, 51)]
+    assert got(events.limit(0)) == [(1, 0), (1, 0), (2, 0), (5, 0)]
+    assert counted_between(ranges, "a", "b", events, "t", 10, "n").where("n IS NULL").count() == 2
+
+
+@pytest.mark.parametrize("job", [metrics.host_silences, outages.hits_during_silences])
+def test_silences_go_through_the_logs_once(spark, odd, job):
+    # What is needed several times comes from the tables written on the way, not from decoding a log again.
+    assert not [f for f in job(spark, odd).inputFiles() if "_log.parquet" in f]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_influence_solves_the_equations(spark, request, folder):
     tables_dir = request.getfixturevalue(folder)
